@@ -30,8 +30,9 @@ def words(c) -> Column:
 
 
 def utf8(c) -> Column:
-    """Decode binary as UTF-8; invalid byte sequences become U+FFFD."""
-    return F.decode(_col(c), "UTF-8")
+    """Decode binary as UTF-8; invalid byte sequences become U+FFFD instead
+    of failing the query."""
+    return F.make_valid_utf8(_col(c).cast("string"))
 
 
 def double_text(c) -> Column:

@@ -162,8 +162,9 @@ def rich_flatmap(df: DataFrame, parallelism: int, key: str) -> DataFrame:
     closes it after its last batch.
     """
     from pyspark import TaskContext
+    from pyspark.sql.types import IntegerType, StructField, StructType
 
-    schema = df.schema.add("subtask", "int")
+    schema = StructType(list(df.schema.fields) + [StructField("subtask", IntegerType(), False)])
 
     def per_task(batches):
         ctx = TaskContext.get()
