@@ -36,7 +36,7 @@ def with_watermark(df: DataFrame, seq: str, event_ms: str, delay_ms: int,
     ``bucket`` slices ``seq`` (see :func:`eddy.operators.running.order_bucket`);
     it is derived from ``df`` when not given."""
     if bucket is None:
-        bucket = running.order_bucket(df, seq)
+        bucket = running.order_bucket(df, seq, spread=True)
     out = running.running(
         df, [], [seq], bucket,
         [running.highest("_max_before", F.col(event_ms), inclusive=False),
@@ -85,11 +85,11 @@ def first_lifting_row(tagged: DataFrame, seq: str, wm_after: str, ends: DataFram
     merged = steps.unionByName(targets).withColumn("_neg_v", -F.col("_v"))
     # Ties: a step equal to the end lifts it, so steps sort before ends.
     if value_stats is None:
-        bucket = running.order_bucket(merged, "_neg_v")
+        bucket = running.order_bucket(merged, "_neg_v", spread=True)
     else:
         lo, hi, n = value_stats
         bucket = running.span_bucket("_neg_v", None if hi is None else -hi, None if lo is None else -lo,
-                                     n, running.rows_per_bucket(tagged))
+                                     n, running.rows_per_bucket(tagged, n, spread=True))
     ranked = running.running(
         merged, [], ["_neg_v", "_is_end"], bucket,
         [running.lowest("_first", F.col("_seq"), inclusive=True)],

@@ -98,9 +98,23 @@ def _combine(m: Measure, prior: Column, inner: Column) -> Column:
     return F.greatest(prior, inner)
 
 
-def rows_per_bucket(df: DataFrame) -> int:
+# Fewest rows per slice when slices are sized from the cluster's parallelism.
+MIN_ROWS_PER_BUCKET = 10_000
+
+
+def rows_per_bucket(df: DataFrame, rows: int | None = None, spread: bool = False) -> int:
+    """Rows per slice: the session setting if given; else, for a running
+    aggregate without keys (``spread``), enough slices to give every core of
+    the cluster a few (between ``MIN_ROWS_PER_BUCKET`` and
+    ``DEFAULT_ROWS_PER_BUCKET`` rows each); else ``DEFAULT_ROWS_PER_BUCKET``,
+    which caps the slice of even a key holding all rows."""
     value = df.sparkSession.conf.get(ROWS_PER_BUCKET_KEY, None)
-    return int(value) if value else DEFAULT_ROWS_PER_BUCKET
+    if value:
+        return int(value)
+    if rows is None or not spread:
+        return DEFAULT_ROWS_PER_BUCKET
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return max(MIN_ROWS_PER_BUCKET, min(DEFAULT_ROWS_PER_BUCKET, math.ceil(rows / (4 * cores))))
 
 
 def column_stats(df: DataFrame, column: str) -> tuple[int | None, int | None, int]:
@@ -110,35 +124,53 @@ def column_stats(df: DataFrame, column: str) -> tuple[int | None, int | None, in
     return (None if lo is None else int(lo)), (None if hi is None else int(hi)), int(row["n"])
 
 
-def span_bucket(column: str, lo: int | None, hi: int | None, rows: int, per_bucket: int) -> Column:
+def span_bucket(column: str, lo: int | None, hi: int | None, rows: int, per_bucket: int) -> Column | None:
     """``(column - lo) div width`` with the width chosen so that ``rows``
-    spread evenly over ``[lo, hi]`` give about ``per_bucket`` rows a slice."""
+    spread evenly over ``[lo, hi]`` give about ``per_bucket`` rows a slice;
+    None when a single slice holds them all."""
     if lo is None or hi is None or rows <= 0:
-        return F.lit(0).cast("bigint")
+        return None
     span = hi - lo + 1
     buckets = max(1, math.ceil(rows / max(1, per_bucket)))
+    if buckets == 1:
+        return None
     width = max(1, math.ceil(span / buckets))
     return F.floor((F.col(column) - F.lit(lo)) / F.lit(width)).cast("bigint")
 
 
 def order_bucket(df: DataFrame, order_col: str, per_bucket: int | None = None,
-                 source: DataFrame | None = None) -> Column:
-    """A bucket column that never decreases along ``order_col``.
+                 source: DataFrame | None = None, spread: bool = False) -> Column | None:
+    """A bucket column that never decreases along ``order_col``, or None
+    when one slice holds every row.
 
     The width comes from the column's range and row count, read from
     ``source`` when given (a cheap projection of the raw input holding the
-    same values) and otherwise from ``df``.
+    same values) and otherwise from ``df``. ``spread`` sizes the slices for
+    a running aggregate without keys (see :func:`rows_per_bucket`).
     """
     stats_df = source if source is not None else df
     lo, hi, n = column_stats(stats_df, order_col)
-    return span_bucket(order_col, lo, hi, n, per_bucket or rows_per_bucket(df))
+    return span_bucket(order_col, lo, hi, n, per_bucket or rows_per_bucket(df, n, spread))
+
+
+def _single_slice(df: DataFrame, keys: list[str], order: list[str], measures: list[Measure]) -> DataFrame:
+    w = (Window.partitionBy(*keys) if keys else Window).orderBy(*order)
+    out = df
+    for m in measures:
+        frame = w.rowsBetween(Window.unboundedPreceding, 0 if m.inclusive else -1)
+        expr = m.expr if m.expr is not None else F.lit(1)
+        agg = {"count": F.count, "sum": F.sum, "min": F.min, "max": F.max}[m.kind](expr).over(frame)
+        if m.kind == "count":
+            agg = F.coalesce(agg, F.lit(0))
+        out = out.withColumn(m.name, agg)
+    return out
 
 
 def running(
     df: DataFrame,
     keys: list[str],
     order: list[str],
-    bucket: Column,
+    bucket: Column | None,
     measures: list[Measure],
 ) -> DataFrame:
     """Add one column per measure holding its running value along ``order``
@@ -146,8 +178,11 @@ def running(
     current one, exclusive ones only the rows before it.
 
     ``order`` must be unique within a key, and ``bucket`` must never decrease
-    along ``order``.
+    along ``order``. Without a bucket (all rows fit one slice) this is a
+    plain window per key.
     """
+    if bucket is None:
+        return _single_slice(df, keys, order, measures)
     srcs = [f"_rs{i}" for i in range(len(measures))]
     base = df.withColumn(_BUCKET, bucket)
     for m, s in zip(measures, srcs):
@@ -183,7 +218,7 @@ def running(
 
 
 def row_number(
-    df: DataFrame, keys: list[str], order: list[str], bucket: Column, name: str = "n"
+    df: DataFrame, keys: list[str], order: list[str], bucket: Column | None, name: str = "n"
 ) -> DataFrame:
     """1-based position of each row along ``order`` within ``keys``."""
     return running(df, keys, order, bucket, [count(name)])

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from eddy.functions.text import strip_space
 from eddy.operators import lateness, running
 from eddy.operators.windows import assign_sliding, assign_tumbling
-from eddy.sources.tables import load, once_per
+from eddy.sources.tables import load, materialize, once_per
 
 CLICKS = "clickstream"
 
@@ -24,9 +24,10 @@ def clicks(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return load(spark, data_dir, CLICKS, *columns)
 
 
-def _seq_bucket(spark: SparkSession, data_dir: str) -> Column:
-    """Slices of the arrival order, sized from a scan of ``seq`` alone."""
-    return running.order_bucket(clicks(spark, data_dir, "seq"), "seq")
+def _seq_bucket(spark: SparkSession, data_dir: str, spread: bool = False) -> Column:
+    """Slices of the arrival order, sized from a scan of ``seq`` alone;
+    ``spread`` sizes them for a running aggregate without keys."""
+    return running.order_bucket(clicks(spark, data_dir, "seq"), "seq", spread=spread)
 
 
 def _users(df: DataFrame) -> DataFrame:
@@ -173,7 +174,7 @@ def user_sessions(spark: SparkSession, data_dir: str, gap_ms: int = 30 * 60_000)
     df = clicks(spark, data_dir, "seq", "user_name", "url", "event_ms").where(
         F.col("user_name").isNotNull() & F.col("event_ms").isNotNull()
     )
-    df = _users(once_per(df, "seq")).select("seq", "user", "url", "event_ms")
+    df = materialize(_users(once_per(df, "seq")).select("seq", "user", "url", "event_ms"))
     bucket = running.order_bucket(clicks(spark, data_dir, "event_ms"), "event_ms")
     tagged = sessions(df, "user", "event_ms", "seq", gap_ms, bucket)
     return tagged.groupBy("user", "session_start").agg(
@@ -373,8 +374,8 @@ def _tagged(df: DataFrame, bucket: Column) -> DataFrame:
 
 def click_lateness_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every click with the global watermark it met and its lateness tier."""
-    df = once_per(clicks(spark, data_dir, "seq", "event_ms"), "seq")
-    return _tagged(df, _seq_bucket(spark, data_dir)).select("seq", "event_ms", "wm", "tag")
+    df = materialize(once_per(clicks(spark, data_dir, "seq", "event_ms"), "seq"))
+    return _tagged(df, _seq_bucket(spark, data_dir, spread=True)).select("seq", "event_ms", "wm", "tag")
 
 
 CLICK_SIDE_OUTPUTS_SQL = """
@@ -391,8 +392,8 @@ FROM w
 
 def side_output_branches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each click with its branch: bad_record, too_late or main."""
-    df = once_per(clicks(spark, data_dir, "seq", "user_name", "url", "event_ms"), "seq")
-    tagged = _tagged(df, _seq_bucket(spark, data_dir))
+    df = materialize(once_per(clicks(spark, data_dir, "seq", "user_name", "url", "event_ms"), "seq"))
+    tagged = _tagged(df, _seq_bucket(spark, data_dir, spread=True))
     branch = (
         F.when(F.col("user_name").isNull() | F.col("url").isNull() | F.col("event_ms").isNull(),
                F.lit("bad_record"))
@@ -441,7 +442,7 @@ def late_firings(tagged: DataFrame, ms_stats: tuple[int | None, int | None, int]
         F.coalesce(F.col("fired_after_seq"), F.lit(-1).cast("bigint")).alias("fired_after_seq"),
     )
     late = kept.where(F.col("tag") == lateness.LATE_UPDATE)
-    bucket = running.order_bucket(late, "seq") if ms_stats is None else F.lit(0)
+    bucket = running.order_bucket(late, "seq") if ms_stats is None else None
     late = running.row_number(late, ["url", "window_start"], ["seq"], bucket, "_late_n")
     late = late.join(on_time.drop("window_end"), ["url", "window_start"], "left").select(
         "url", "window_start", "window_end",
@@ -452,10 +453,12 @@ def late_firings(tagged: DataFrame, ms_stats: tuple[int | None, int | None, int]
 
 
 def _late_input(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tagged clicks, written to the checkpoint folder once: the firings read
+    them three times, and the lineage behind them holds two shuffles."""
     df = clicks(spark, data_dir, "seq", "url", "event_ms").where(
         F.col("url").isNotNull() & F.col("event_ms").isNotNull()
     )
-    return _tagged(once_per(df, "seq"), _seq_bucket(spark, data_dir))
+    return materialize(_tagged(materialize(once_per(df, "seq")), _seq_bucket(spark, data_dir, spread=True)))
 
 
 URL_COUNT_LATE_DATA_SQL = """
@@ -549,7 +552,7 @@ def inactivity_timers(rows: DataFrame, user: str, seq: str, ms: str, delay_ms: i
     # The watermark never decreases along seq, so the next accepted row's
     # watermark is the smallest one among the user's later rows.
     rev = latest.withColumn("_neg_seq", -F.col(seq))
-    nxt = running.running(rev, [user], ["_neg_seq"], -bucket,
+    nxt = running.running(rev, [user], ["_neg_seq"], None if bucket is None else -bucket,
                           [running.lowest("_next_wm", F.col("_wm"), inclusive=False),
                            running.count("_later", inclusive=False)])
     fire = F.col("_m") + F.lit(timeout_ms)
@@ -563,7 +566,7 @@ def user_inactivity_alert(spark: SparkSession, data_dir: str, timeout_ms: int =
     df = clicks(spark, data_dir, "seq", "user_name", "event_ms").where(
         F.col("user_name").isNotNull() & F.col("event_ms").isNotNull()
     )
-    df = _users(once_per(df, "seq")).select("seq", "user", "event_ms")
+    df = materialize(_users(once_per(df, "seq")).select("seq", "user", "event_ms"))
     return inactivity_timers(df, "user", "seq", "event_ms", DELAY_MS, timeout_ms, _seq_bucket(spark, data_dir))
 
 

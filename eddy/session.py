@@ -47,6 +47,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """
     root = _configured_checkpoint_dir(spark)
     if root:
+        if not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
+            spark.sparkContext.setCheckpointDir(root)
         return root
     master = spark.sparkContext.master
     if not master.startswith("local"):

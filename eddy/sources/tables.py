@@ -28,5 +28,23 @@ def load(spark: SparkSession, data_dir: str, name: str, *columns: str) -> DataFr
 
 def once_per(df: DataFrame, *key: str) -> DataFrame:
     """Keep one row per key where rows that share the key are exact copies
-    (redelivered events, repeated exports). One shuffle on the key."""
-    return df.dropDuplicates(list(key))
+    (redelivered events, repeated exports).
+
+    Because the copies are identical, this is a ``distinct`` over the
+    selected columns: a hash aggregate with map-side pre-aggregation and one
+    shuffle, instead of a sort-based first-value aggregate per key.
+    """
+    missing = [k for k in key if k not in df.columns]
+    if missing:
+        raise ValueError(f"key columns {missing} are not selected")
+    return df.distinct()
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the session's checkpoint folder and read it from
+    there: for inputs that several passes of a job scan, so the shuffles
+    behind them run once, and a lost executor does not recompute them."""
+    from eddy.session import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
