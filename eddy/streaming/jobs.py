@@ -366,3 +366,16 @@ def station_flow_append(stream: DataFrame, url: str, work: str, table: str = "st
             fresh.unpersist()
 
     run_to_end(stream.writeStream.foreachBatch(append), _join(work, "checkpoint"))
+
+
+# ------------------------------------------------------------------ logs
+
+
+def log_ingest(stream: DataFrame, out: str, work: str, delay: str = "1 hour") -> None:
+    """Decode and trim application log records as they land, each record once,
+    into a Parquet table of ``partition, offset, host, level, line``."""
+    records = T.subscribe(stream, topics=["app-logs"])
+    records = records.withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(T.RECORD_ID)
+    lines = T.log_lines(records).select("partition", "offset", "host", "level", "line")
+    run_to_end(lines.writeStream.outputMode("append").format("parquet").option("path", out),
+               _join(work, "checkpoint"))
