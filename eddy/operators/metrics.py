@@ -37,6 +37,11 @@ def series_key(labels: str = "labels") -> Column:
     return F.array_sort(F.map_entries(F.col(labels)))
 
 
+def labels_of(key: str = "_sk") -> Column:
+    """The label map of a series key."""
+    return F.map_from_entries(F.col(key))
+
+
 def without_labels(names: list[str], labels: str = "labels") -> Column:
     """The label map with ``names`` removed."""
     return F.map_filter(F.col(labels), lambda k, v: ~k.isin(*names))
@@ -53,8 +58,10 @@ def select(df: DataFrame, metric: str | None = None, **matchers: tuple[str, str]
 
 
 def distinct_samples(df: DataFrame) -> DataFrame:
-    """Exact repeated samples counted once."""
-    return df.withColumn("_sk", series_key()).dropDuplicates(["metric", "_sk", "ts", "value"]).drop("_sk")
+    """Exact repeated samples counted once: a hash ``distinct`` on the
+    sortable series key, with the label map rebuilt from it."""
+    keyed = df.select("metric", series_key().alias("_sk"), "ts", "value").distinct()
+    return keyed.select("metric", labels_of("_sk").alias("labels"), "ts", "value")
 
 
 def range_vector(df: DataFrame, t, window: dt.timedelta) -> DataFrame:
@@ -71,11 +78,9 @@ def instant_vector(df: DataFrame, t, lookback: dt.timedelta = DEFAULT_LOOKBACK)
     samples before the shuffle.
     """
     recent = range_vector(df, t, lookback).withColumn("_sk", series_key())
-    latest = recent.groupBy("metric", "_sk").agg(
-        F.max_by(F.struct("ts", "value"), F.col("ts")).alias("_s"),
-        F.first("labels").alias("labels"),
-    )
-    return latest.select("metric", "labels", F.col("_s.ts").alias("ts"), F.col("_s.value").alias("value"))
+    latest = recent.groupBy("metric", "_sk").agg(F.max_by(F.struct("ts", "value"), F.col("ts")).alias("_s"))
+    return latest.select("metric", labels_of("_sk").alias("labels"), F.col("_s.ts").alias("ts"),
+                         F.col("_s.value").alias("value"))
 
 
 def ieee_divide(a, b) -> Column:

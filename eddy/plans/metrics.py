@@ -81,7 +81,7 @@ def metric_error_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     num = v.where(M.label("status") == "500")
     den = v.where(M.label("status").isin("200", "500")) \
         .withColumn("labels", M.without_labels(["status"])).withColumn("_k", M.series_key()) \
-        .groupBy("_k").agg(F.first("labels").alias("labels"), F.sum("value").alias("value")).drop("_k")
+        .groupBy("_k").agg(F.sum("value").alias("value")).select(M.labels_of("_k").alias("labels"), "value")
     return M.binary_op(num, den, "/", ["status"]).select("labels", F.col("value").alias("ratio"))
 
 
@@ -201,8 +201,8 @@ def metric_latency_p95_over_time(spark: SparkSession, data_dir: str) -> DataFram
                         dt.timedelta(days=1)).where(~F.isnan("value"))
     df = M.distinct_samples(df).withColumn("_k", M.series_key())
     return df.groupBy("_k").agg(
-        F.first("labels").alias("labels"), F.count(F.lit(1)).alias("samples"),
-        F.percentile("value", F.lit(0.95)).alias("p95")).drop("_k")
+        F.count(F.lit(1)).alias("samples"), F.percentile("value", F.lit(0.95)).alias("p95"),
+    ).select(M.labels_of("_k").alias("labels"), "samples", "p95")
 
 
 def metric_latency_p95_approx(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
@@ -236,7 +236,7 @@ def metric_disk_forecast_4h(spark: SparkSession, data_dir: str, horizon_s: int =
     df = M.distinct_samples(df.where(~F.isnan("value")))
     df = df.withColumn("_s", (F.unix_micros("ts") - F.unix_micros(t)) / F.lit(1e6)).withColumn("_k", M.series_key())
     fit = df.groupBy("_k").agg(
-        F.first("labels").alias("labels"), F.count(F.lit(1)).alias("samples"),
+        M.labels_of("_k").alias("labels"), F.count(F.lit(1)).alias("samples"),
         F.count_distinct("ts").alias("_times"),
         F.regr_slope("value", "_s").alias("slope"), F.regr_intercept("value", "_s").alias("_a"))
     return fit.where(F.col("_times") >= 2).select(
@@ -327,9 +327,7 @@ def alert_firing_with_hold(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min("ts").alias("active_since"), F.max("ts").alias("last_breach"), F.count(F.lit(1)).alias("samples"))
     fired = hits.join(starts, ["rule_id", "_k", "_streak"]).where(
         F.col("ts") >= F.col("active_since") + F.make_dt_interval(secs=F.col("for_seconds").cast("double")))
-    return fired.groupBy("rule_id", "_k", "_streak").agg(
-        F.first("rule_name").alias("rule_name"), F.first("severity").alias("severity"),
-        F.first("labels").alias("labels"), F.first("active_since").alias("active_since"),
-        F.min("ts").alias("fired_at"), F.first("last_breach").alias("last_breach"),
-        F.first("samples").alias("samples"),
-    ).drop("_k", "_streak")
+    return fired.groupBy("rule_id", "rule_name", "severity", "_k", "_streak", "active_since", "last_breach",
+                         "samples").agg(F.min("ts").alias("fired_at")).select(
+        "rule_id", "rule_name", "severity", M.labels_of("_k").alias("labels"), "active_since", "fired_at",
+        "last_breach", "samples")
