@@ -379,3 +379,34 @@ def log_ingest(stream: DataFrame, out: str, work: str, delay: str = "1 hour") ->
     lines = T.log_lines(records).select("partition", "offset", "host", "level", "line")
     run_to_end(lines.writeStream.outputMode("append").format("parquet").option("path", out),
                _join(work, "checkpoint"))
+
+
+# ------------------------------------------------------------------ sessions
+
+
+def click_sessions(stream: DataFrame, out: str, work: str, gap: str = "30 minutes",
+                   delay: str = "12 hours") -> None:
+    """Per-user click sessions from a stream, each emitted once it has closed.
+
+    Events are watermarked on their event time; a session closes when the
+    watermark passes its last event plus the gap (events exactly one gap
+    apart share a session). Redeliveries are dropped within the watermark;
+    clicks later than the watermark delay are dropped, as in any append-mode
+    window. A row without a user only moves the clock (the end of a bounded
+    replay).
+    """
+    clicks = (
+        stream.withColumn("event_time", F.timestamp_millis("event_ms"))
+        .where(F.col("event_time").isNotNull())
+        .withWatermark("event_time", delay)
+        .dropDuplicatesWithinWatermark(["seq"])
+        .where(F.col("user_name").isNotNull())
+        .withColumn("user", strip_space("user_name"))
+    )
+    sessions = clicks.groupBy("user", F.session_window("event_time", gap).alias("s")).agg(
+        F.count(F.lit(1)).alias("clicks"), F.size(F.collect_set("url")).cast("bigint").alias("distinct_urls"))
+    result = sessions.select(
+        "user", F.unix_millis("s.start").alias("session_start"), F.unix_millis("s.end").alias("session_end"),
+        "clicks", "distinct_urls")
+    run_to_end(result.writeStream.outputMode("append").format("parquet").option("path", out),
+               _join(work, "checkpoint"))
