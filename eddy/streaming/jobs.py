@@ -410,3 +410,35 @@ def click_sessions(stream: DataFrame, out: str, work: str, gap: str = "30 minute
         "clicks", "distinct_urls")
     run_to_end(result.writeStream.outputMode("append").format("parquet").option("path", out),
                _join(work, "checkpoint"))
+
+
+# ------------------------------------------------------------------ replay
+
+
+def partition_record_counts(stream: DataFrame, work: str) -> None:
+    """Count the records of each topic partition as they are replayed, each
+    record once (redeliveries dropped by the offset high-water mark), with
+    the first and last offset seen; each batch stores its delta by batch id."""
+    spark = stream.sparkSession
+    gate = HighWaterGate(spark, _join(work, "offsets"), ["topic", "partition"], "offset")
+    deltas = _join(work, "deltas")
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        fresh = gate.admit(batch.select("topic", "partition", "offset"), batch_id)
+        try:
+            delta = fresh.groupBy("topic", "partition").agg(
+                F.count(F.lit(1)).alias("records"), F.min("offset").alias("first_offset"),
+                F.max("offset").alias("last_offset"))
+            write_batch(delta, deltas, batch_id)
+        finally:
+            fresh.unpersist()
+
+    run_to_end(stream.writeStream.foreachBatch(count), _join(work, "checkpoint"))
+
+
+def partition_record_totals(spark: SparkSession, work: str) -> DataFrame:
+    deltas = read_batches(spark, _join(work, "deltas"),
+                          "topic string, partition int, records bigint, first_offset bigint, last_offset bigint")
+    return deltas.groupBy("topic", "partition").agg(
+        F.sum("records").alias("records"), F.min("first_offset").alias("first_offset"),
+        F.max("last_offset").alias("last_offset"))
