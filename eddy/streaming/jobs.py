@@ -442,3 +442,21 @@ def partition_record_totals(spark: SparkSession, work: str) -> DataFrame:
     return deltas.groupBy("topic", "partition").agg(
         F.sum("records").alias("records"), F.min("first_offset").alias("first_offset"),
         F.max("last_offset").alias("last_offset"))
+
+
+# ------------------------------------------------------------------ text files
+
+
+def text_word_counts(spark: SparkSession, folder: str, work: str, max_files: int = 1) -> None:
+    """Running word counts over text files as they land in ``folder`` (a
+    path or glob): every
+    line of every new file, words as maximal non-white-space runs, counted in
+    the state store; each batch writes the counts it changed under its id."""
+    lines = spark.readStream.option("maxFilesPerTrigger", max_files).text(folder)
+    counts = lines.select(F.explode(words("value")).alias("word")).groupBy("word").count()
+    updates = _join(work, "updates")
+
+    def save(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, updates, batch_id)
+
+    run_to_end(counts.writeStream.outputMode("update").foreachBatch(save), _join(work, "checkpoint"))
