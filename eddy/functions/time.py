@@ -49,3 +49,18 @@ def seconds_to_timestamp(s) -> Column:
 
 def timestamp_to_ms(ts) -> Column:
     return F.unix_millis(_col(ts))
+
+
+def time_attributes(event_ms=None, ingest_ms=None) -> dict[str, Column]:
+    """Event time, ingestion time and processing time as timestamp columns.
+
+    Event and ingestion times come from epoch-millisecond columns of the
+    row; processing time is the query's clock, fixed within a micro-batch
+    (``current_timestamp``).
+    """
+    out = {"proc_time": F.current_timestamp()}
+    if event_ms is not None:
+        out["event_time"] = ms_to_timestamp(event_ms)
+    if ingest_ms is not None:
+        out["ingest_time"] = ms_to_timestamp(ingest_ms)
+    return out

@@ -460,3 +460,17 @@ def text_word_counts(spark: SparkSession, folder: str, work: str, max_files: int
         write_batch(batch, updates, batch_id)
 
     run_to_end(counts.writeStream.outputMode("update").foreachBatch(save), _join(work, "checkpoint"))
+
+
+# ------------------------------------------------------------------ preview
+
+
+def preview_batches(stream: DataFrame, out: str, work: str, rows: int = 10, order: str = "seq") -> None:
+    """Keep the first ``rows`` rows (by ``order``) of every micro-batch for
+    inspection, stored under the batch id; a per-batch ordered limit, so each
+    task passes on at most ``rows`` rows."""
+
+    def keep(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch.orderBy(order).limit(rows).withColumn("batch_id", F.lit(batch_id)), out, batch_id)
+
+    run_to_end(stream.writeStream.foreachBatch(keep), _join(work, "checkpoint"))

@@ -103,3 +103,20 @@ def test_archive_names_and_retry(spark):
         names = {r[0].rsplit("/", 2)[-2] for r in back.select(F.col("_metadata.file_path")).collect()} \
             if fmt != "text" else {"clicks-0.txt"}
         assert names <= {"clicks-0.txt", "clicks-0.parquet", "clicks-0.orc"}
+
+
+def test_preview_keeps_first_rows_per_batch(spark):
+    folder, out = fresh_dir(spark, "preview-src"), fresh_dir(spark, "preview")
+    _feed(spark, folder, [(i, "u", "./x", i, i) for i in range(20, 0, -1)], jobs.CLICK_SCHEMA, "a")
+    _feed(spark, folder, [(i, "u", "./x", i, i) for i in range(30, 25, -1)], jobs.CLICK_SCHEMA, "b")
+    jobs.preview_batches(jobs.file_stream(spark, folder, jobs.CLICK_SCHEMA), out, fresh_dir(spark, "pw"), rows=3)
+    got = sorted((r.batch_id, r.seq) for r in read_batches(spark, out, jobs.CLICK_SCHEMA + ", batch_id bigint").collect())
+    assert [s for _, s in got] == [1, 2, 3, 26, 27, 28]
+
+
+def test_time_attributes(spark):
+    from eddy.functions.time import time_attributes
+
+    df = spark.createDataFrame([(1_000, 2_500)], "e bigint, i bigint")
+    row = df.select(*[c.alias(n) for n, c in time_attributes("e", "i").items()]).first()
+    assert row.event_time.timestamp() == 1.0 and row.ingest_time.timestamp() == 2.5 and row.proc_time is not None
