@@ -18,8 +18,8 @@ which give "first"/"arg-max" style results) the work splits into two levels:
    reused by the window, so the big table shuffles once and no task holds more
    than one bucket of one key.
 
-Without keys the bucket prefix table has one row per bucket; its size is set
-by the bucket width, so it is broadcast.
+Without keys the bucket prefix table has one row per bucket; there are at
+most ``MAX_BUCKETS`` buckets, so it is broadcast.
 """
 
 from __future__ import annotations
@@ -100,6 +100,9 @@ def _combine(m: Measure, prior: Column, inner: Column) -> Column:
 
 # Fewest rows per slice when slices are sized from the cluster's parallelism.
 MIN_ROWS_PER_BUCKET = 10_000
+# Most slices: bounds the prefix table that a running aggregate without keys
+# broadcasts (one row per slice) whatever the size of the data.
+MAX_BUCKETS = 1_000_000
 
 
 def rows_per_bucket(df: DataFrame, rows: int | None = None, spread: bool = False) -> int:
@@ -131,7 +134,7 @@ def span_bucket(column: str, lo: int | None, hi: int | None, rows: int, per_buck
     if lo is None or hi is None or rows <= 0:
         return None
     span = hi - lo + 1
-    buckets = max(1, math.ceil(rows / max(1, per_bucket)))
+    buckets = min(MAX_BUCKETS, max(1, math.ceil(rows / max(1, per_bucket))))
     if buckets == 1:
         return None
     width = max(1, math.ceil(span / buckets))
