@@ -11,8 +11,6 @@ output, to archived records in Parquet and to the custom source of
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -110,11 +108,3 @@ def parse_sensor_csv(df: DataFrame, text: str = "line") -> DataFrame:
     return df.withColumns({
         "sensor_id": f[0], "ts": F.timestamp_seconds(secs), "temperature": temp, "reason": reason,
     })
-
-
-def is_valid_pattern(pattern: str) -> bool:
-    try:
-        re.compile(pattern)
-    except re.error:
-        return False
-    return True

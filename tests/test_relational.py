@@ -67,3 +67,9 @@ def test_rolling_reduce_closed_form(spark):
                                "seq bigint, sensor_id string, ts_ms bigint, temperature double")
     out = sensors.rolling_reduce(df, "sensor_id", "seq", "ts_ms", F.col("seq"))
     assert sorted((r.ts_ms, r.temperature) for r in out.collect()) == [(100, 1.0), (101, 2.0), (102, 3.0)]
+
+
+def test_key_violations(spark):
+    df = spark.createDataFrame([("CA", "LA"), ("CA", "LA"), (None, "X"), ("TX", "Austin")], "state string, city string")
+    got = sorted((r.state or "", r.city, r.violation) for r in keyed.key_violations(df, ["state", "city"]).collect())
+    assert got == [("", "X", "null_key"), ("CA", "LA", "duplicate_key"), ("CA", "LA", "duplicate_key")]
