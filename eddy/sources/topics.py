@@ -6,7 +6,7 @@ redelivered after a restart repeats its whole row, so a record is identified
 by ``(topic, partition, offset)``. The helpers here decode records the way a
 consumer would: the same code applies to ``spark.readStream.format("kafka")``
 output, to archived records in Parquet and to the custom source of
-:mod:`eddy.streaming.sources`.
+:mod:`eddy.streaming.archive_source`.
 """
 
 from __future__ import annotations
