@@ -6,10 +6,11 @@ into a buffer), ``merge`` (combine buffers) and ``finish`` (buffer to
 result). :func:`grouped` runs it in two phases so that no task ever holds a
 whole group:
 
-1. ``mapInPandas`` folds each Arrow batch of each partition into one buffer
-   row per group (the partial aggregate, vectorised with pandas).
+1. ``mapInPandas`` folds each Arrow batch into one buffer row per group
+   (vectorised with pandas) and merges the buffers of its whole partition,
+   so each task emits one buffer row per group.
 2. The buffers are grouped by key and merged with ``applyInPandas``; a group
-   there holds at most one buffer row per input batch, never the raw rows.
+   there holds at most one buffer row per input partition, never the raw rows.
 
 :func:`register_sql_mean` registers the same kind of average for SQL as a
 grouped-aggregate pandas UDF. Such a UDF receives the whole group at once, so
@@ -86,37 +87,73 @@ def _restore_keys(pdf: pd.DataFrame, keys: list[str]) -> pd.DataFrame:
 
 def grouped(df: DataFrame, keys: list[str], column: str, agg: Aggregator, name: str) -> DataFrame:
     """Apply ``agg`` to ``column`` per ``keys`` in partial and final phases."""
+    return grouped_many(df, keys, [(column, agg, name)])
+
+
+def grouped_many(df: DataFrame, keys: list[str], aggs: list[tuple[str, Aggregator, str]]) -> DataFrame:
+    """Apply several aggregators (``(column, aggregator, result name)``) per
+    ``keys`` in one partial pass and one merge, so the input is scanned and
+    shuffled once however many aggregates are computed."""
     key_fields = _key_fields(df, keys)
-    buf_schema = T.StructType(key_fields + [T.StructField(n, T._parse_datatype_string(t)) for n, t in agg.buffer])
-    src = df.select(*keys, column)
+    buf_fields = [T.StructField(f"{name}__{b}", T._parse_datatype_string(t))
+                  for _, agg, name in aggs for b, t in agg.buffer]
+    buf_schema = T.StructType(key_fields + buf_fields)
+    columns = list(dict.fromkeys(c for c, _, _ in aggs))
+    src = df.select(*keys, *columns)
+
+    def reduce_all(part: pd.DataFrame) -> dict:
+        row = {}
+        for col, agg, name in aggs:
+            for b, v in agg.reduce(part[col]).items():
+                row[f"{name}__{b}"] = v
+        return row
+
+    def merge_all(bufs: pd.DataFrame) -> dict:
+        row = {}
+        for _, agg, name in aggs:
+            part = bufs[[f"{name}__{b}" for b, _ in agg.buffer]]
+            part.columns = [b for b, _ in agg.buffer]
+            for b, v in agg.merge(part).items():
+                row[f"{name}__{b}"] = v
+        return row
 
     def partial(batches):
+        # Fold each Arrow batch per key, then merge the buffers of the whole
+        # partition, so a key leaves a task as a single buffer row.
+        rows = []
         for pdf in batches:
             if pdf.empty:
                 continue
-            rows = []
             if keys:
                 for key, part in pdf.groupby(keys, dropna=False, sort=False):
                     key = key if isinstance(key, tuple) else (key,)
-                    rows.append({**dict(zip(keys, key)), **agg.reduce(part[column])})
+                    rows.append({**dict(zip(keys, key)), **reduce_all(part)})
             else:
-                rows.append(agg.reduce(pdf[column]))
-            yield _restore_keys(pd.DataFrame(rows, columns=buf_schema.fieldNames()), keys)
+                rows.append(reduce_all(pdf))
+        if not rows:
+            return
+        bufs = pd.DataFrame(rows, columns=buf_schema.fieldNames())
+        if keys:
+            merged = [{**dict(zip(keys, key if isinstance(key, tuple) else (key,))), **merge_all(part)}
+                      for key, part in bufs.groupby(keys, dropna=False, sort=False)]
+        else:
+            merged = [merge_all(bufs)]
+        yield _restore_keys(pd.DataFrame(merged, columns=buf_schema.fieldNames()), keys)
 
     partials = src.mapInPandas(partial, buf_schema)
-
-    out_schema = T.StructType(key_fields + [T.StructField(name, T._parse_datatype_string(agg.result_type))])
+    out_schema = T.StructType(key_fields + [T.StructField(name, T._parse_datatype_string(agg.result_type))
+                                            for _, agg, name in aggs])
 
     def final(pdf: pd.DataFrame) -> pd.DataFrame:
-        buf = agg.merge(pdf) if len(pdf) else agg.zero()
         row = {k: pdf[k].iloc[0] for k in keys}
-        row[name] = agg.finish(buf)
+        for _, agg, name in aggs:
+            bufs = pdf[[f"{name}__{b}" for b, _ in agg.buffer]]
+            bufs.columns = [b for b, _ in agg.buffer]
+            row[name] = agg.finish(agg.merge(bufs) if len(bufs) else agg.zero())
         return _restore_keys(pd.DataFrame([row], columns=out_schema.fieldNames()), keys)
 
-    if keys:
-        return partials.groupBy(*keys).applyInPandas(final, out_schema)
-    # Without keys all buffers merge into one row; there is one per batch.
-    return partials.groupBy().applyInPandas(final, out_schema)
+    # A merge group holds one buffer row per input partition, not the raw rows.
+    return partials.groupBy(*keys).applyInPandas(final, out_schema)
 
 
 def register_sql_mean(spark: SparkSession, name: str = "truncated_mean", truncate: bool = True) -> None:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eddy.operators.relational import full_outer_via_lookup, not_in, positions
-from eddy.operators.udaf import MEAN, TRUNCATED_MEAN, grouped
+from eddy.operators.udaf import MEAN, TRUNCATED_MEAN, grouped_many
 from eddy.sources.tables import load, once_per
 
 
@@ -330,8 +330,4 @@ def custom_average_salary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean salary per department by two user-defined, mergeable averages:
     one over the doubles and one over salaries truncated to whole numbers."""
     s = employees(spark, data_dir, "deptno", "sal")
-    typed = grouped(s, ["deptno"], "sal", MEAN, "avg_typed")
-    truncated = grouped(s, ["deptno"], "sal", TRUNCATED_MEAN, "avg_truncated")
-    return typed.join(truncated, typed["deptno"].eqNullSafe(truncated["deptno"])).select(
-        typed["deptno"], "avg_typed", "avg_truncated"
-    )
+    return grouped_many(s, ["deptno"], [("sal", MEAN, "avg_typed"), ("sal", TRUNCATED_MEAN, "avg_truncated")])
