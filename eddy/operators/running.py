@@ -10,8 +10,9 @@ For associative aggregates (count, sum, min, max, and min/max over structs,
 which give "first"/"arg-max" style results) the work splits into two levels:
 
 1. Cut the order into coarse buckets (``bucket`` is any column that never
-   decreases along the order, such as ``seq`` divided by a width). Aggregate
-   each ``(key, bucket)``: a partial, map-side-combined aggregate.
+   decreases along the order, such as ``seq`` divided by a width); only keys
+   with more rows than a slice holds are cut, every other key is one slice.
+   Aggregate each ``(key, bucket)``: a partial, map-side-combined aggregate.
 2. Take the prefix over buckets per key on that small table.
 3. Join the prefix back on ``(key, bucket)`` and finish with a window inside
    each ``(key, bucket)``. The join's hash partitioning on ``(key, bucket)`` is
@@ -169,6 +170,24 @@ def _single_slice(df: DataFrame, keys: list[str], order: list[str], measures: li
     return out
 
 
+def _slice_hot_keys(df: DataFrame, key: str, bucket: Column, hot_rows: int) -> DataFrame:
+    """Add the slice column: the order bucket for keys with more than
+    ``hot_rows`` rows, a single slice for every other key.
+
+    Hot keys are found by a count per key (combined map-side); there are at
+    most ``rows / hot_rows`` of them, so their list is broadcast. Keys that
+    fit one slice then cost no more than a plain window per key.
+    """
+    hot = df.groupBy(key).agg(F.count(F.lit(1)).alias("_kn")).where(F.col("_kn") > hot_rows)
+    hot = hot.select(F.col(key).alias("_hk"), F.lit(True).alias("_hot"))
+    marked = df.join(F.broadcast(hot), df[key] == hot["_hk"], "left")
+    sliced = marked.withColumn(_BUCKET, F.when(F.col("_hot"), bucket).otherwise(F.lit(-1).cast("bigint")))
+    return sliced.drop("_hot", "_hk")
+
+
+_KEY = "_rk"
+
+
 def running(
     df: DataFrame,
     keys: list[str],
@@ -182,42 +201,47 @@ def running(
 
     ``order`` must be unique within a key, and ``bucket`` must never decrease
     along ``order``. Without a bucket (all rows fit one slice) this is a
-    plain window per key.
+    plain window per key. The keys travel as one struct column, which
+    compares nulls as equal, so a null key is a group of its own in the
+    joins as in the windows.
     """
     if bucket is None:
         return _single_slice(df, keys, order, measures)
     srcs = [f"_rs{i}" for i in range(len(measures))]
-    base = df.withColumn(_BUCKET, bucket)
+    if keys:
+        keyed = df.withColumn(_KEY, F.struct(*[F.col(k) for k in keys]))
+        base = _slice_hot_keys(keyed, _KEY, bucket, rows_per_bucket(df))
+        part = [_KEY]
+    else:
+        base = df.withColumn(_BUCKET, bucket)
+        part = []
     for m, s in zip(measures, srcs):
         base = base.withColumn(s, m.expr if m.expr is not None else F.lit(1))
 
     # Level 1: one partial result per (key, bucket).
-    per_bucket = base.groupBy(*keys, _BUCKET).agg(
+    per_bucket = base.groupBy(*part, _BUCKET).agg(
         *[_partial(m, s).alias(s) for m, s in zip(measures, srcs)]
     )
     # Level 2: prefix over earlier buckets of the same key.
-    wb = Window.partitionBy(*keys).orderBy(_BUCKET) if keys else Window.orderBy(_BUCKET)
+    wb = Window.partitionBy(*part).orderBy(_BUCKET) if part else Window.orderBy(_BUCKET)
     wb = wb.rowsBetween(Window.unboundedPreceding, -1)
     prior = per_bucket.select(
-        *keys, _BUCKET, *[_merge(m, F.col(s)).over(wb).alias(f"{s}_p") for m, s in zip(measures, srcs)]
+        *part, _BUCKET, *[_merge(m, F.col(s)).over(wb).alias(f"{s}_p") for m, s in zip(measures, srcs)]
     )
-    if not keys:
-        # One row per bucket: the bucket width bounds this table.
+    if not part:
+        # One row per bucket: there are at most MAX_BUCKETS of them.
         prior = F.broadcast(prior)
-    joined = base.join(prior, on=[*keys, _BUCKET], how="left")
+    joined = base.join(prior, on=[*part, _BUCKET], how="left")
 
-    # Level 3: finish inside each (key, bucket) slice.
-    wi = Window.partitionBy(*keys, _BUCKET).orderBy(*order)
+    # Level 3: finish inside each (key, bucket) slice; the window reuses the
+    # join's partitioning on (key, bucket).
+    wi = Window.partitionBy(*part, _BUCKET).orderBy(*order)
     out = joined
     for m, s in zip(measures, srcs):
         frame = wi.rowsBetween(Window.unboundedPreceding, 0 if m.inclusive else -1)
-        inner = _partial(m, s).over(frame)
-        if m.kind == "count" and m.expr is None:
-            inner = F.count(F.lit(1)).over(frame)
-        elif m.kind == "count":
-            inner = F.count(F.col(s)).over(frame)
+        inner = F.count(F.col(s)).over(frame) if m.kind == "count" else _partial(m, s).over(frame)
         out = out.withColumn(m.name, _combine(m, F.col(f"{s}_p"), inner))
-    return out.drop(_BUCKET, *srcs, *[f"{s}_p" for s in srcs])
+    return out.drop(_BUCKET, _KEY, *srcs, *[f"{s}_p" for s in srcs])
 
 
 def row_number(

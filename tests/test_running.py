@@ -27,8 +27,10 @@ def brute(data):
 
 
 @settings(max_examples=15, deadline=None)
-@given(rows, st.integers(1, 7))
-def test_running_matches_prefix_scan(spark, data, width):
+@given(rows, st.integers(1, 7), st.sampled_from(["1", "5", "1000"]))
+def test_running_matches_prefix_scan(spark, data, width, hot_rows):
+    # Keys with more than hot_rows rows are sliced; the others are not.
+    spark.conf.set(running.ROWS_PER_BUCKET_KEY, hot_rows)
     df = spark.createDataFrame([(i, k, v) for i, (k, v) in enumerate(data)], "seq bigint, k string, v int")
     bucket = F.floor(F.col("seq") / width).cast("bigint")
     out = running.running(df, ["k"], ["seq"], bucket, [
@@ -36,9 +38,22 @@ def test_running_matches_prefix_scan(spark, data, width):
         running.highest("hi_before", F.col("v"), inclusive=False),
     ])
     got = sorted((r.seq, r.n, r.s, r.lo, r.hi_before) for r in out.collect())
+    spark.conf.unset(running.ROWS_PER_BUCKET_KEY)
     assert got == brute(data)
 
 
+def test_null_key_can_be_hot(spark):
+    spark.conf.set(running.ROWS_PER_BUCKET_KEY, "2")
+    try:
+        df = spark.createDataFrame([(i, None if i % 3 else "a") for i in range(12)], "seq bigint, k string")
+        out = running.row_number(df, ["k"], ["seq"], F.floor(F.col("seq") / 4).cast("bigint"))
+        got = sorted((r.k or "", r.seq, r.n) for r in out.collect())
+    finally:
+        spark.conf.unset(running.ROWS_PER_BUCKET_KEY)
+    nulls = [s for s in range(12) if s % 3]
+    assert [n for k, s, n in got if k == ""] == list(range(1, len(nulls) + 1))
+
+
 def test_global_running_max_without_keys(spark):
     data = [(i, v) for i, v in enumerate([5, None, 3, 9, 1, 9, 12, None, 0])]
     df = spark.createDataFrame(data, "seq bigint, v int")
