@@ -128,6 +128,19 @@ def column_stats(df: DataFrame, column: str) -> tuple[int | None, int | None, in
     return (None if lo is None else int(lo)), (None if hi is None else int(hi)), int(row["n"])
 
 
+def columns_stats(df: DataFrame, columns: list[str]) -> dict[str, tuple[int | None, int | None, int]]:
+    """``(min, max, count)`` of several numeric columns in one aggregate."""
+    aggs = [F.count(F.lit(1)).alias("_n")]
+    for i, c in enumerate(columns):
+        aggs += [F.min(c).alias(f"_lo{i}"), F.max(c).alias(f"_hi{i}")]
+    row = df.agg(*aggs).first()
+    out = {}
+    for i, c in enumerate(columns):
+        lo, hi = row[f"_lo{i}"], row[f"_hi{i}"]
+        out[c] = ((None if lo is None else int(lo)), (None if hi is None else int(hi)), int(row["_n"]))
+    return out
+
+
 def span_bucket(column: str, lo: int | None, hi: int | None, rows: int, per_bucket: int) -> Column | None:
     """``(column - lo) div width`` with the width chosen so that ``rows``
     spread evenly over ``[lo, hi]`` give about ``per_bucket`` rows a slice;

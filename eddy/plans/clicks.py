@@ -452,13 +452,17 @@ def late_firings(tagged: DataFrame, ms_stats: tuple[int | None, int | None, int]
     return first.unionByName(late)
 
 
-def _late_input(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tagged clicks, written to the checkpoint folder once: the firings read
-    them three times, and the lineage behind them holds two shuffles."""
+def _late_input(spark: SparkSession, data_dir: str) -> tuple[DataFrame, tuple[int | None, int | None, int]]:
+    """Tagged clicks, written to the checkpoint folder once (the firings read
+    them three times), and the event-time statistics, from one scan of the
+    order and time columns."""
     df = clicks(spark, data_dir, "seq", "url", "event_ms").where(
         F.col("url").isNotNull() & F.col("event_ms").isNotNull()
     )
-    return materialize(_tagged(materialize(once_per(df, "seq")), _seq_bucket(spark, data_dir, spread=True)))
+    stats = running.columns_stats(clicks(spark, data_dir, "seq", "event_ms"), ["seq", "event_ms"])
+    lo, hi, n = stats["seq"]
+    bucket = running.span_bucket("seq", lo, hi, n, running.rows_per_bucket(df, n, spread=True))
+    return materialize(_tagged(materialize(once_per(df, "seq")), bucket)), stats["event_ms"]
 
 
 URL_COUNT_LATE_DATA_SQL = """
@@ -477,14 +481,10 @@ SELECT l.url, l.ws, l.ws + 10000, coalesce(o.n, 0) + l.k, l.seq FROM l LEFT JOIN
 """
 
 
-def _ms_stats(spark: SparkSession, data_dir: str) -> tuple[int | None, int | None, int]:
-    return running.column_stats(clicks(spark, data_dir, "event_ms"), "event_ms")
-
-
 def url_count_late_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """All firings of 10-second URL counts with a 2 s watermark delay and
     one minute of allowed lateness."""
-    return late_firings(_late_input(spark, data_dir), _ms_stats(spark, data_dir))
+    return late_firings(*_late_input(spark, data_dir))
 
 
 def too_late_rows(tagged: DataFrame) -> DataFrame:
@@ -517,8 +517,8 @@ GROUP BY 1, 2, 3
 
 def late_data_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete counts: saved window results plus the diverted late rows."""
-    tagged = _late_input(spark, data_dir)
-    return reconcile(late_firings(tagged, _ms_stats(spark, data_dir)), too_late_rows(tagged))
+    tagged, ms_stats = _late_input(spark, data_dir)
+    return reconcile(late_firings(tagged, ms_stats), too_late_rows(tagged))
 
 
 USER_INACTIVITY_ALERT_SQL = """
