@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -52,3 +53,39 @@ def plain_number_text(c) -> Column:
 def contains_text(c, keyword: str) -> Column:
     """Case-sensitive substring test."""
     return F.contains(_col(c), F.lit(keyword))
+
+
+def _automaton(keywords: tuple[str, ...]):
+    import ahocorasick
+
+    machine = ahocorasick.Automaton()
+    for i, word in enumerate(keywords):
+        machine.add_word(word, i)
+    machine.make_automaton()
+    return machine
+
+
+def contains_any(c, keywords: list[str]) -> Column:
+    """Case-sensitive test for any of ``keywords`` as a substring.
+
+    One keyword stays a built-in expression. Many keywords run as a
+    vectorised pandas function over Arrow batches with an Aho–Corasick
+    automaton (built once per Python worker), which scans each text once
+    however long the keyword list is.
+    """
+    words_ = tuple(dict.fromkeys(k for k in keywords if k))
+    if not words_:
+        return F.lit(False)
+    if len(words_) == 1:
+        return contains_text(c, words_[0])
+
+    cache: dict = {}
+
+    @F.pandas_udf("boolean")
+    def any_keyword(texts: pd.Series) -> pd.Series:
+        machine = cache.get("m")
+        if machine is None:
+            machine = cache["m"] = _automaton(words_)
+        return texts.map(lambda t: None if t is None else next(machine.iter(t), None) is not None)
+
+    return any_keyword(_col(c))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eddy.functions.text import contains_text, utf8, words
+from eddy.functions.text import contains_any, utf8, words
 from eddy.functions.time import sliding_starts
 from eddy.operators import running
 from eddy.session import fresh_dir
@@ -62,10 +62,13 @@ SELECT partition, "offset", v AS line FROM (SELECT DISTINCT ON (topic, partition
 """
 
 
-def keyword_line_filter(spark: SparkSession, data_dir: str, keyword: str = "lumo") -> DataFrame:
-    """Word lines containing ``keyword`` (case-sensitive substring)."""
+def keyword_line_filter(spark: SparkSession, data_dir: str, keyword: str = "lumo",
+                        more_keywords: list[str] | None = None) -> DataFrame:
+    """Word lines containing ``keyword`` (or any of ``more_keywords`` as
+    well) as a case-sensitive substring."""
     df = word_records(spark, data_dir)
-    return df.where(contains_text("text", keyword)).select("partition", "offset", F.col("text").alias("line"))
+    return df.where(contains_any("text", [keyword, *(more_keywords or [])])).select(
+        "partition", "offset", F.col("text").alias("line"))
 
 
 WORD_OCCURRENCES_SQL = f"""

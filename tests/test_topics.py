@@ -83,3 +83,14 @@ def test_offset_ranges_per_partition(spark):
     df = spark.createDataFrame([("t", p, o) for p in (0, 1) for o in range(10)], "topic string, partition int, offset bigint")
     got = T.offset_ranges(df, "t", {0: (2, 4), 1: (8, 20)})
     assert sorted((r.partition, r.offset) for r in got.collect()) == [(0, 2), (0, 3), (1, 8), (1, 9)]
+
+
+def test_contains_any_keyword(spark):
+    from eddy.functions.text import contains_any
+
+    # Made-up lines.
+    df = spark.createDataFrame([("a lumo b",), ("LUMO",), ("xlumox",), (None,), ("tide pool",), ("",)], "t string")
+    one = [r[0] for r in df.select(contains_any("t", ["lumo"])).collect()]
+    many = [r[0] for r in df.select(contains_any("t", ["lumo", "tide", "lumo"])).collect()]
+    assert one == [True, False, True, None, False, False]
+    assert many == [True, False, True, None, True, False]
