@@ -54,10 +54,25 @@ def kafka_stream(spark: SparkSession, servers: str, pattern: str, starting: str
             .option("subscribePattern", pattern).option("startingOffsets", starting).load())
 
 
-def run_to_end(writer, checkpoint: str) -> None:
-    """Process everything available now, then stop; raise if a batch failed."""
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination()
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+
+def run_to_end(writer, checkpoint: str, state_partitions: int | None = None) -> None:
+    """Process everything available now, then stop; raise if a batch failed.
+
+    A new query fixes its number of state partitions from the shuffle
+    partition setting when it first starts (a restarted query keeps the
+    number in its checkpoint). The run uses ``state_partitions``, by default
+    the cluster's parallelism, and restores the session setting afterwards.
+    """
+    spark = writer._spark
+    previous = spark.conf.get(SHUFFLE_PARTITIONS)
+    spark.conf.set(SHUFFLE_PARTITIONS, str(state_partitions or spark.sparkContext.defaultParallelism))
+    try:
+        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+        query.awaitTermination()
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS, previous)
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
 
