@@ -1,7 +1,7 @@
 """Quality scores of texts from Naive Bayes support vectors.
 
 A text is the set of its n-grams: three bytes in a row, and how a word repeats
-the four words before it. Each indicator is scaled by the log ratio of its
+the eight words before it. Each indicator is scaled by the log ratio of its
 counts in good and bad texts, and a linear hinge-loss model is fitted to the
 scaled indicators by dual coordinate descent. A logistic curve, fitted to texts
 the model has not seen, turns margins into probabilities.
@@ -22,7 +22,7 @@ from eddy.sources.tables import load
 
 BITS = 15
 BATCH_TEXTS = 512
-LOOK_BACK = 4
+LOOK_BACK = 8
 
 
 def indicators(texts: pa.Array) -> np.ndarray:
@@ -120,7 +120,7 @@ def _small(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(start, BATCH_TEXTS)
 
 
-def train(labelled: DataFrame, per_class: int = 3000) -> Model:
+def train(labelled: DataFrame, per_class: int = 2000) -> Model:
     """Fit to at most ``per_class`` good and as many bad texts of ``labelled``
     (``doc_id``, ``text``, ``good``), chosen by a hash of their id. Rows without
     a label are ignored; without any, every text scores one half."""
