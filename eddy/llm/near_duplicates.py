@@ -9,9 +9,10 @@ set by set, so a reported link is always exact.
 
 To keep the matrix small, it holds a consistent sample of tokens: those whose
 hash lies below a cut that depends on the set's size only. Sets of up to
-``SAMPLE`` tokens are in it whole. A sampled set passes with little more than
-half the overlap that a true partner has on average, more than six standard
-deviations below it; the union bound and the comparison itself use whole sets.
+``SAMPLE`` tokens are in it whole. The overlap asked of a sampled set is
+``DEVIATIONS`` standard deviations below what a partner at the similarity has
+on average, so that chance hides none (once in a billion pairs at the very
+limit); the union bound and the comparison itself use whole sets.
 """
 
 from __future__ import annotations
@@ -30,9 +31,9 @@ from eddy.llm.words import BASE, blocks, mix, shingles, text_buffer
 from eddy.sources.tables import load
 
 SAMPLE = 64
-SAMPLED_SHARE = 0.45
-GROUP = 64
-QUERIES = 512
+DEVIATIONS = 6
+#: Tokens of the members of a group, and of the queries that one task compares with it.
+GROUP_TOKENS = 200_000
 TOP = float(1 << 63)
 
 
@@ -88,13 +89,15 @@ def _similar(shared, a, b, percent: int):
 def _check_leaders(percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            linked = []
+            linked, sizes = [], []
             for mine, other in zip(batch.column("tokens"), batch.column("leader_tokens")):
                 a, b = (np.frombuffer(x.as_buffer(), np.uint64) for x in (mine, other))
                 shared = len(np.intersect1d(a, b, assume_unique=True))
+                sizes.append(len(a))
                 linked.append(bool(_similar(shared, len(a), len(b), percent)))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("node"), batch.column("leader"), pa.array(linked, pa.bool_())], ["node", "leader", "linked"]
+                [batch.column("node"), batch.column("leader"), pa.array(linked, pa.bool_()), pa.array(sizes, pa.int64())],
+                ["node", "leader", "linked", "n"],
             )
 
     return run
@@ -134,14 +137,21 @@ def _open_groups(percent: int):
     return run
 
 
-def _candidates(classes: DataFrame) -> DataFrame:
-    """Sampled tokens of the nodes of which enough tokens occur elsewhere."""
-    limit = F.least(F.lit(1.0), SAMPLE / (1.25 * F.col("n"))) * TOP
+def _candidates(classes: DataFrame, percent: int) -> DataFrame:
+    """Sampled tokens of the nodes of which enough tokens occur elsewhere.
+
+    A partner can have more tokens than a query, and so a lower cut; ``strict``
+    tokens of the query are in the sample of any partner that has them."""
+    share = percent / 100
+    rate = F.least(F.lit(1.0), SAMPLE * share / F.col("n"))
+    limit = rate * TOP
+    sampled = F.size(F.filter("sample", lambda t: t < limit))
+    enough = share * sampled - DEVIATIONS * F.sqrt(share * (1 - share) * sampled * (1 - rate))
     tokens = classes.select("node", F.explode("sample").alias("token"), limit.alias("_limit")).select(
         "node", "token", (F.col("token") < F.col("_limit")).alias("strict")
     )
     wanted = classes.select(
-        "node", F.ceil(SAMPLED_SHARE * F.size(F.filter("sample", lambda t: t < limit))).alias("enough"), F.size("sample").alias("size")
+        "node", F.greatest(F.lit(1), F.ceil(enough - 1e-6)).alias("enough"), F.size("sample").alias("size")
     )
     frequent = tokens.groupBy("token").agg(F.count("*").alias("found")).where("found > 1")
     shared = tokens.join(frequent, "token")
@@ -156,7 +166,7 @@ def _candidates(classes: DataFrame) -> DataFrame:
 def links(docs: DataFrame, classes: DataFrame, width: int, percent: int) -> DataFrame:
     """Links (``u``, ``v``) that connect exactly the nodes which pairs at or above
     the similarity connect; pairs already joined through a leader are not listed."""
-    tokens = stored(_candidates(classes), "tokens")
+    tokens = stored(_candidates(classes, percent), "tokens")
     # The document that shares most of its tokens leads: in a family of edited copies, the original.
     best = tokens.groupBy("token").agg(F.max(F.struct("score", (-F.col("node")).alias("lead"))).alias("b"))
     leaders = (
@@ -174,13 +184,13 @@ def links(docs: DataFrame, classes: DataFrame, width: int, percent: int) -> Data
     stars = stored(
         leaders.join(sets, "node")
         .join(sets.select(F.col("node").alias("leader"), F.col("tokens").alias("leader_tokens")), "leader")
-        .mapInArrow(_check_leaders(percent), "node long, leader long, linked boolean"),
+        .mapInArrow(_check_leaders(percent), "node long, leader long, linked boolean, n long"),
         "stars",
     )
-    sizes = stars.groupBy("leader", "linked").agg(F.ceil(F.count("*") / GROUP).alias("parts"))
+    sizes = stars.groupBy("leader", "linked").agg(F.ceil(F.sum("n") / GROUP_TOKENS).alias("parts"))
     groups = stored(
         stars.join(sizes, ["leader", "linked"])
-        .select("node", "leader", "linked", F.xxhash64("leader", "linked", F.pmod(F.xxhash64("node"), "parts")).alias("g")),
+        .select("node", "leader", "linked", "n", F.xxhash64("leader", "linked", F.pmod(F.xxhash64("node"), "parts")).alias("g")),
         "groups",
     )
     placed = tokens.join(groups, "node")
@@ -191,14 +201,14 @@ def links(docs: DataFrame, classes: DataFrame, width: int, percent: int) -> Data
     probes = (
         placed.where("strict").withColumn("rank", F.row_number().over(rarest))
         .where("rank <= own - enough + 1").join(mixed, "token").where("mixed or not linked")
-        .select("node", "token", "leader", "linked")
+        .select("node", "n", "token", "leader", "linked")
     )
     chosen = stored(
         probes.join(matrix, "token")
-        .where("leader < g_leader or (leader = g_leader and not linked)").select("node", "g").distinct(),
+        .where("leader < g_leader or (leader = g_leader and not linked)").select("node", "n", "g").distinct(),
         "opened",
     )
-    salts = chosen.groupBy("g").agg(F.ceil(F.count("*") / QUERIES).alias("salts"))
+    salts = chosen.groupBy("g").agg(F.ceil(F.sum("n") / GROUP_TOKENS).alias("salts"))
     kinds = groups.groupBy("g").agg(F.first("linked").alias("linked"))
     queries = (
         chosen.join(salts, "g").join(kinds, "g")

@@ -1,6 +1,9 @@
 import random
 import re
 
+import pytest
+
+from eddy.llm import near_duplicates as operator
 from eddy.llm.near_duplicates import near_duplicates
 
 
@@ -34,7 +37,9 @@ def _edited(rng, words, rate):
     return [rng.choice("vwxyz") * 3 + str(rng.randrange(99)) if rng.random() < rate else w for w in words]
 
 
-def test_families_equal_all_pairs(spark):
+@pytest.mark.parametrize("group_tokens", [operator.GROUP_TOKENS, 700])
+def test_families_equal_all_pairs(spark, monkeypatch, group_tokens):
+    monkeypatch.setattr(operator, "GROUP_TOKENS", group_tokens)
     rng = random.Random(5)
     line = [f"common{i}" for i in range(30)]
     rows = []
