@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eddy.sources.tables import materialize
+
 
 def positions(df: DataFrame, order: list[Column], name: str = "pos") -> DataFrame:
     """Add the 1-based position of every row in a total ``order``.
@@ -18,7 +20,7 @@ def positions(df: DataFrame, order: list[Column], name: str = "pos") -> DataFram
     """
     ordered = df.orderBy(*order).withColumn("_pid", F.spark_partition_id()) \
         .withColumn("_mid", F.monotonically_increasing_id())
-    ordered = ordered.checkpoint(eager=True)
+    ordered = materialize(ordered)
     counts = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
     # One row per partition: a window over it is tiny.
     offsets = counts.select(

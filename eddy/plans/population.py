@@ -8,12 +8,14 @@ partially aggregated before any shuffle.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eddy.operators.keyed import SnapshotStore, apply_changes, create_table, first_broken_rule
 from eddy.session import fresh_dir
-from eddy.sources.tables import load, once_per
+from eddy.sources.tables import load, materialize, once_per
 
 KEY = ["state", "city"]
 
@@ -95,13 +97,13 @@ def change_rules() -> list[tuple[str, F.Column]]:
 def population_change_validation(spark: SparkSession, data_dir: str, table_root: str | None = None) -> DataFrame:
     """Changes that break a rule, with the first broken rule.
 
-    Creates the keyed target table if it is absent and appends the changes
-    that pass; returns the rejected ones.
+    Creates a keyed table for this load, at ``table_root`` if given, and writes
+    the changes that pass to it; returns the rejected ones.
     """
     checked = changes(spark, data_dir).withColumn("rule", first_broken_rule(change_rules()))
-    checked = checked.checkpoint(eager=True)
+    checked = materialize(checked)
     root = table_root or fresh_dir(spark, "population-changes-table")
-    name = "population_changes_loaded"
+    name = f"population_changes_{uuid.uuid4().hex[:12]}"
     create_table(spark, name, "seq BIGINT, op STRING, state STRING, city STRING, population BIGINT, "
                  "change_ms BIGINT", KEY, root)
     checked.where(F.col("rule").isNull()).drop("rule").write.insertInto(name)

@@ -191,12 +191,12 @@ def dept_name_approx_distinct(spark: SparkSession, data_dir: str, rsd: float = 0
     """Approximate distinct employee names per department.
 
     Uses mergeable HLL sketches (partial sketches per task, merged per
-    department), sized for the requested relative standard deviation; small
-    groups stay exact because the sketch keeps exact entries until it fills.
+    department), one size above what the relative standard deviation asks for:
+    groups of up to ten names then fit in the part that keeps exact entries.
     """
     import math
 
-    lg_k = max(4, min(21, math.ceil(math.log2((1.04 / rsd) ** 2))))
+    lg_k = max(8, min(21, 1 + math.ceil(math.log2((1.04 / rsd) ** 2))))
     s = staff(spark, data_dir, "deptno", "ename")
     return s.groupBy("deptno").agg(
         F.round(F.hll_sketch_estimate(F.hll_sketch_agg("ename", lg_k))).cast("bigint").alias("approx_names")

@@ -14,6 +14,7 @@ from eddy.functions.time import sliding_starts
 from eddy.operators import running
 from eddy.session import fresh_dir
 from eddy.sources import topics as T
+from eddy.sources.tables import materialize
 
 WORD_TOPIC = "word-lines"
 LOG_TOPIC = "app-logs"
@@ -161,7 +162,7 @@ FROM t WHERE n = 3 AND regexp_full_match(b, '[+-]?[0-9]+') AND regexp_full_match
 def sensor_line_parse(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
     """Good sensor lines as typed readings; every other line goes to a
     quarantine table with its position, raw text and reason."""
-    parsed = sensor_lines(spark, data_dir).checkpoint(eager=True)
+    parsed = materialize(sensor_lines(spark, data_dir))
     bad = parsed.where(F.col("reason").isNotNull()).select("partition", "offset", "line", "reason")
     bad.write.mode("errorifexists").parquet(quarantine_dir or fresh_dir(spark, "sensor-line-quarantine"))
     return parsed.where(F.col("reason").isNull()).select("partition", "offset", "sensor_id", "ts", "temperature")

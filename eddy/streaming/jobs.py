@@ -8,13 +8,11 @@ or ``foreachBatch`` writes keyed by batch id, so a retried batch replaces its
 own output instead of adding to it. Each job returns nothing; the matching
 reader function returns the result table.
 
-Redelivered records are dropped in one of two ways, both with bounded state:
-
-* ``dropDuplicatesWithinWatermark`` on the record id, when the event time of
-  a copy equals the original's and originals arrive in time order; a copy
-  arriving after the watermark passed is late and dropped too;
-* a per-partition high-water mark (:class:`eddy.streaming.state.HighWaterGate`)
-  where positions only grow, as offsets do within a log partition.
+Redelivered records are dropped by their id, exactly and in any order of
+arrival: in ``foreachBatch`` jobs by bitmaps of the positions seen
+(:class:`eddy.streaming.state.SeenGate`), elsewhere by ``dropDuplicates`` in the
+state store, which keeps every id. Only sessions, which must end at some time,
+drop records later than their watermark.
 """
 
 from __future__ import annotations
@@ -27,7 +25,7 @@ from pyspark.sql import functions as F
 from eddy.functions.text import double_text, strip_space, utf8, words
 from eddy.sources import jdbc
 from eddy.sources import topics as T
-from eddy.streaming.state import HighWaterGate, read_batches, write_batch
+from eddy.streaming.state import SeenGate, read_batches, write_batch
 
 TOPIC_SCHEMA = (
     "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, "
@@ -84,16 +82,16 @@ def _join(root: str, name: str) -> str:
 # ------------------------------------------------------------------ word counts
 
 
-def running_word_count(stream: DataFrame, work: str, delay: str = "1 hour",
+def running_word_count(stream: DataFrame, work: str,
                        topics: list[str] | None = None) -> None:
     """Running count per word across all batches, in Spark's state store.
 
-    Records are de-duplicated by id within the watermark, split into words and
+    Records are de-duplicated by id, split into words and
     counted by a streaming aggregation; each batch writes the counts it
     changed (update mode) under its batch id.
     """
     records = T.subscribe(stream, topics=topics or ["word-lines"])
-    records = records.withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(T.RECORD_ID)
+    records = records.dropDuplicates(T.RECORD_ID)
     counts = records.select(F.explode(words(utf8("value"))).alias("word")).groupBy("word").count()
     updates = _join(work, "updates")
 
@@ -119,7 +117,7 @@ def word_count_increments(stream: DataFrame, work: str, pattern: str | None = No
     """
     spark = stream.sparkSession
     records = T.subscribe(stream, topics=topics, pattern=pattern)
-    gate = HighWaterGate(spark, _join(work, "offsets"), ["topic", "partition"], "offset")
+    gate = SeenGate(spark, _join(work, "offsets"), ["topic", "partition"], "offset")
     deltas = _join(work, "deltas")
 
     def add(batch: DataFrame, batch_id: int) -> None:
@@ -140,13 +138,14 @@ def counters(spark: SparkSession, work: str) -> DataFrame:
 
 
 def committed_offsets(spark: SparkSession, work: str) -> DataFrame:
-    """Highest admitted offset per topic partition after the last batch."""
+    """Number of offsets admitted per topic partition up to the last batch."""
     from eddy.streaming.state import batch_ids
 
     ids = batch_ids(spark, _join(work, "offsets"))
     if not ids:
-        return spark.createDataFrame([], "topic string, partition int, hwm bigint")
-    return spark.read.parquet(_join(_join(work, "offsets"), f"batch={ids[-1]}"))
+        return spark.createDataFrame([], "topic string, partition int, records bigint")
+    seen = spark.read.parquet(_join(_join(work, "offsets"), f"batch={ids[-1]}"))
+    return seen.groupBy("topic", "partition").agg(F.sum(F.bitmap_count("seen")).alias("records"))
 
 
 # ------------------------------------------------------------------ click ingest
@@ -156,13 +155,13 @@ def clickstream_ingest(stream: DataFrame, clean: str, quarantine: str, work: str
     """Land raw clicks into a clean table partitioned by event date.
 
     Redeliveries (a repeated ``seq``, always later than the original) are
-    dropped by a high-water mark on ``seq``. Rows missing the user, URL or
+    dropped by the bitmaps of ``seq`` seen. Rows missing the user, URL or
     event time go to the quarantine table with their ``seq``. Both outputs are
     partitioned by batch id as well and replaced per batch on retry, so the
     result does not depend on batch sizes or restarts.
     """
     spark = stream.sparkSession
-    gate = HighWaterGate(spark, _join(work, "seq"), [], "seq")
+    gate = SeenGate(spark, _join(work, "seq"), [], "seq")
 
     def land(batch: DataFrame, batch_id: int) -> None:
         fresh = gate.admit(batch, batch_id)
@@ -223,10 +222,9 @@ def read_archive(spark: SparkSession, root: str, fmt: str, schema: str) -> DataF
 # ------------------------------------------------------------------ sensor streams
 
 
-def unique_readings(stream: DataFrame, delay: str = "10 minutes") -> DataFrame:
-    """Readings with redelivered copies dropped, watermarked on arrival time."""
-    return (stream.withColumn("_arrival", F.timestamp_millis("ingest_ms"))
-            .withWatermark("_arrival", delay).dropDuplicatesWithinWatermark(["seq"]))
+def unique_readings(stream: DataFrame) -> DataFrame:
+    """Readings with redelivered copies dropped."""
+    return stream.dropDuplicates(["seq"])
 
 
 SENSOR_FILTER_STATEMENT = "SELECT seq, id, ts, temperature FROM {view} WHERE id = '{sensor}'"
@@ -369,7 +367,7 @@ def station_flow_append(stream: DataFrame, url: str, work: str, table: str = "st
     """
     spark = stream.sparkSession
     jdbc.create_table_if_absent(spark, url, table, FLOW_COLUMNS)
-    gate = HighWaterGate(spark, _join(work, "seq"), [], "seq")
+    gate = SeenGate(spark, _join(work, "seq"), [], "seq")
 
     def append(batch: DataFrame, batch_id: int) -> None:
         fresh = gate.admit(batch, batch_id)
@@ -386,11 +384,11 @@ def station_flow_append(stream: DataFrame, url: str, work: str, table: str = "st
 # ------------------------------------------------------------------ logs
 
 
-def log_ingest(stream: DataFrame, out: str, work: str, delay: str = "1 hour") -> None:
+def log_ingest(stream: DataFrame, out: str, work: str) -> None:
     """Decode and trim application log records as they land, each record once,
     into a Parquet table of ``partition, offset, host, level, line``."""
     records = T.subscribe(stream, topics=["app-logs"])
-    records = records.withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(T.RECORD_ID)
+    records = records.dropDuplicates(T.RECORD_ID)
     lines = T.log_lines(records).select("partition", "offset", "host", "level", "line")
     run_to_end(lines.writeStream.outputMode("append").format("parquet").option("path", out),
                _join(work, "checkpoint"))
@@ -432,10 +430,10 @@ def click_sessions(stream: DataFrame, out: str, work: str, gap: str = "30 minute
 
 def partition_record_counts(stream: DataFrame, work: str) -> None:
     """Count the records of each topic partition as they are replayed, each
-    record once (redeliveries dropped by the offset high-water mark), with
+    record once (redeliveries dropped by the offsets seen), with
     the first and last offset seen; each batch stores its delta by batch id."""
     spark = stream.sparkSession
-    gate = HighWaterGate(spark, _join(work, "offsets"), ["topic", "partition"], "offset")
+    gate = SeenGate(spark, _join(work, "offsets"), ["topic", "partition"], "offset")
     deltas = _join(work, "deltas")
 
     def count(batch: DataFrame, batch_id: int) -> None:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from eddy.session import fresh_dir
 from eddy.sources import jdbc
 from eddy.streaming import jobs
-from eddy.streaming.state import HighWaterGate, read_batches
+from eddy.streaming.state import SeenGate, read_batches
 
 
 def _feed(spark, folder, rows, schema, name):
@@ -40,11 +40,11 @@ def test_word_counts_survive_restart_and_redelivery(spark):
     assert {r.word: r["count"] for r in jobs.latest_counts(spark, work).collect()} == want
     assert {r.word: r["count"] for r in jobs.counters(spark, inc).collect()} == want
     offsets = jobs.committed_offsets(spark, inc).collect()
-    assert [(r.partition, r.hwm) for r in offsets] == [(0, 3)]
+    assert [(r.partition, r.records) for r in offsets] == [(0, 4)]
 
 
 def test_gate_replay_is_idempotent(spark):
-    gate = HighWaterGate(spark, fresh_dir(spark, "gate"), ["p"], "o")
+    gate = SeenGate(spark, fresh_dir(spark, "gate"), ["p"], "o")
     b0 = spark.createDataFrame([(0, 1), (0, 2), (1, 1)], "p int, o bigint")
     b1 = spark.createDataFrame([(0, 2), (0, 3), (1, 1), (1, 1)], "p int, o bigint")
     first = sorted(tuple(r) for r in gate.admit(b0, 0).collect())
@@ -53,6 +53,13 @@ def test_gate_replay_is_idempotent(spark):
     assert first == [(0, 1), (0, 2), (1, 1)] and again == [(0, 3)] and replay == again
 
 
+def test_gate_admits_records_that_arrive_out_of_order(spark):
+    gate = SeenGate(spark, fresh_dir(spark, "gate"), [], "o")
+    batches = [[70_000, 9], [0, 9, 32_768], [32_769, 1, 70_000, 8], [0, 1, 7, 8, 9, 32_767]]
+    admitted = [sorted(r.o for r in gate.admit(spark.createDataFrame([(o,) for o in b], "o bigint"), i).collect()) for i, b in enumerate(batches)]
+    assert admitted == [[9, 70_000], [0, 32_768], [1, 8, 32_769], [7, 32_767]]
+
+
 def test_click_ingest_quarantine_and_dedup(spark):
     # Made-up clicks: seq 2 is redelivered in the second file, seq 3 is bad.
     folder = fresh_dir(spark, "clicks-src")
