@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eddy.llm.storage import bound_batches
 from eddy.sources.tables import load
 
 MATCHES = "item_id long, start long, end long, distance long"
@@ -108,7 +109,7 @@ def find_items(
     """
     total = items.agg(F.sum(F.octet_length(item_text))).first()[0] or 0
     passes = math.ceil(total / item_bytes) or 1
-    docs = docs.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text"))
+    docs = bound_batches(docs).select(F.col(id).cast("long").alias("id"), F.col(text).alias("text"))
     found = None
     for part in range(passes):
         rows = (

@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eddy.llm.storage import stored
+from eddy.llm.storage import bound_batches, stored
 from eddy.llm.words import BASE, blocks, mix, text_buffer, words
 from eddy.sources.tables import load
 
@@ -224,7 +224,7 @@ def score_texts(docs: DataFrame, id: str = "doc_id", text: str = "text", learnt:
     """
     spark = docs.sparkSession
     read = stored(
-        docs.select(F.col(text).alias("text"), F.col(id).cast("long").alias("id"), F.coalesce(F.col(learnt), F.lit(False)).alias("learnt"))
+        bound_batches(docs).select(F.col(text).alias("text"), F.col(id).cast("long").alias("id"), F.coalesce(F.col(learnt), F.lit(False)).alias("learnt"))
         .mapInArrow(_read, BLOCKS),
         "blocks",
     )

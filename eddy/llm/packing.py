@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eddy.llm.storage import stored
+from eddy.llm.storage import bound_batches, stored
 from eddy.llm.words import blocks
 from eddy.sources.tables import load
 
@@ -127,7 +127,7 @@ def pack(docs: DataFrame, ranks: str, end_id: int = 1, length: int = 2048, windo
     """
     if length & length - 1:
         raise ValueError("length must be a power of two")
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    docs = bound_batches(docs).select(F.col("doc_id").cast("long"), "text")
 
     def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, packer = encoding(ranks).encode_ordinary, Packer(length, windows, _first_id(0))

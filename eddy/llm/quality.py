@@ -17,11 +17,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eddy.llm.storage import bound_batches
 from eddy.llm.words import blocks, text_buffer, words
 from eddy.sources.tables import load
 
 BITS = 15
-BATCH_TEXTS = 512
+BATCH_TEXTS = 128
 LOOK_BACK = 8
 
 
@@ -59,22 +60,25 @@ class Model:
         length = np.sqrt(np.maximum(found.sum(1), 1))
         return found.astype(np.float32) @ self.weights[:-1] / length + self.weights[-1]
 
+    def margins_of(self, rows: list[np.ndarray]) -> np.ndarray:
+        """The same for texts given as the places of their n-grams."""
+        return np.array([self.weights[r].sum() / np.sqrt(max(len(r), 1)) + self.weights[-1] for r in rows])
+
     def scores(self, found: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(self.scale * self.margins(found) + self.shift, -500, 500)))
 
 
-def fit_margins(found: np.ndarray, good: np.ndarray, cost: float, epochs: int, seed: int = 0) -> Model:
+def fit_margins(rows: list[np.ndarray], width: int, good: np.ndarray, cost: float, epochs: int, seed: int = 0) -> Model:
     """Scale by log-count ratios, then solve the dual of the hinge-loss problem
     one text at a time; texts of the rarer class cost more."""
-    counts = [1.0 + found[good == side].sum(0) for side in (True, False)]
+    counts = [1.0 + sum(np.bincount(rows[i], minlength=width) for i in np.flatnonzero(good == side)) for side in (True, False)]
     ratio = np.log(counts[0] / counts[0].sum()) - np.log(counts[1] / counts[1].sum())
-    rows = [np.flatnonzero(f) for f in found]
     values = [np.append(ratio[r] / np.sqrt(max(len(r), 1)), 1.0) for r in rows]
-    rows = [np.append(r, found.shape[1]) for r in rows]
+    rows = [np.append(r, width) for r in rows]
     norms = [v @ v for v in values]
     sign = np.where(good, 1.0, -1.0)
     limit = cost * len(good) / (2 * np.where(good, max(good.sum(), 1), max((~good).sum(), 1)))
-    w, alpha, rng = np.zeros(found.shape[1] + 1), np.zeros(len(good)), np.random.default_rng(seed)
+    w, alpha, rng = np.zeros(width + 1), np.zeros(len(good)), np.random.default_rng(seed)
     for _ in range(epochs):
         for i in rng.permutation(len(good)):
             step = (1 - sign[i] * (w[rows[i]] @ values[i])) / norms[i]
@@ -98,24 +102,24 @@ def _logistic(margins: np.ndarray, good: np.ndarray, weight: np.ndarray) -> tupl
     return float(ab[0]), float(ab[1])
 
 
-def fit(found: np.ndarray, good: np.ndarray, good_share: float, cost: float = 1.0, epochs: int = 15) -> Model:
+def fit(rows: list[np.ndarray], width: int, good: np.ndarray, good_share: float, cost: float = 1.0, epochs: int = 15) -> Model:
     """Train on three quarters of the texts and calibrate on the last one, where
     good texts count as the share they have among all labelled ones."""
     if good.all() or not good.any():
-        return Model(np.zeros(found.shape[1] + 1, np.float32), 0.0, 4.0 if good.any() else -4.0)
+        return Model(np.zeros(width + 1, np.float32), 0.0, 4.0 if good.any() else -4.0)
     held = np.zeros(len(good), bool)
     for side in (True, False):
         held[np.flatnonzero(good == side)[3::4]] = True
-    model = fit_margins(found[~held], good[~held], cost, epochs)
+    model = fit_margins([rows[i] for i in np.flatnonzero(~held)], width, good[~held], cost, epochs)
     tested = held if good[held].any() and not good[held].all() else ~held
     own = good[tested]
     weight = np.where(own, good_share / own.mean(), (1 - good_share) / (1 - own.mean()))
-    model.scale, model.shift = _logistic(model.margins(found[tested]), own, weight)
+    model.scale, model.shift = _logistic(model.margins_of([rows[i] for i in np.flatnonzero(tested)]), own, weight)
     return model
 
 
-def _small(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in blocks(batches, "text"):
+def _small(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:
+    for batch in blocks(batches, text):
         for start in range(0, len(batch), BATCH_TEXTS):
             yield batch.slice(start, BATCH_TEXTS)
 
@@ -124,7 +128,7 @@ def train(labelled: DataFrame, per_class: int = 2000) -> Model:
     """Fit to at most ``per_class`` good and as many bad texts of ``labelled``
     (``doc_id``, ``text``, ``good``), chosen by a hash of their id. Rows without
     a label are ignored; without any, every text scores one half."""
-    labelled = labelled.where("good is not null")
+    labelled = bound_batches(labelled).where("good is not null")
     share = labelled.agg(F.avg(F.col("good").cast("int"))).first()[0]
     width = (1 << BITS) + (1 << LOOK_BACK)
     if share is None:
@@ -141,25 +145,25 @@ def train(labelled: DataFrame, per_class: int = 2000) -> Model:
         chosen = own.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class)
         texts = own.join(F.broadcast(chosen), "doc_id", "left_semi")
         rows += texts.select("good", "text").mapInArrow(pack, "good boolean, bits binary").collect()
-    found = np.stack([np.unpackbits(np.frombuffer(r.bits, np.uint8), count=width) for r in rows]).astype(bool)
-    return fit(found, np.array([r.good for r in rows]), share)
+    places = [np.flatnonzero(np.unpackbits(np.frombuffer(r.bits, np.uint8), count=width)).astype(np.int32) for r in rows]
+    return fit(places, width, np.array([r.good for r in rows]), share)
 
 
 def with_scores(docs: DataFrame, model: Model, output: str = "score", text: str = "text") -> DataFrame:
     """Add the probability that a text is good. Null and empty texts get the
     score of a text without n-grams; all columns are kept but one named ``output``."""
-    docs = docs.drop(output)
+    docs = bound_batches(docs).drop(output)
+    own = docs.columns.index(text)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _small(batches):
-            values = model.scores(indicators(batch.column(0))).astype(float)
-            yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(values)], [*batch.schema.names[1:], output])
+        for batch in _small(batches, f"c{own}"):
+            values = model.scores(indicators(batch.column(own))).astype(float)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(values)], [*names, output])
 
     names = [f"c{i}" for i in range(len(docs.columns))]
     plain = docs.toDF(*names)
-    first = F.col(f"c{docs.columns.index(text)}").alias("text")
     fields = ", ".join(f"{n} {kind}" for n, kind in plain.dtypes)
-    return plain.select(first, *names).mapInArrow(score, f"{fields}, {output} double").toDF(*docs.columns, output)
+    return plain.mapInArrow(score, f"{fields}, {output} double").toDF(*docs.columns, output)
 
 
 def held_out(doc_id: str = "doc_id"):
