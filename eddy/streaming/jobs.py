@@ -53,24 +53,29 @@ def kafka_stream(spark: SparkSession, servers: str, pattern: str, starting: str
 
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+IDLE_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 
 
-def run_to_end(writer, checkpoint: str, state_partitions: int | None = None) -> None:
+def run_to_end(writer, checkpoint: str, state_partitions: int | None = None, idle_batches: bool = True) -> None:
     """Process everything available now, then stop; raise if a batch failed.
 
     A new query fixes its number of state partitions from the shuffle
     partition setting when it first starts (a restarted query keeps the
     number in its checkpoint). The run uses ``state_partitions``, by default
     the cluster's parallelism, and restores the session setting afterwards.
+    Jobs on the processing-time clock always ask for one more batch; without
+    ``idle_batches`` they end with the input.
     """
     spark = writer._spark
     previous = spark.conf.get(SHUFFLE_PARTITIONS)
+    spark.conf.set(IDLE_BATCHES, str(idle_batches).lower())
     spark.conf.set(SHUFFLE_PARTITIONS, str(state_partitions or spark.sparkContext.defaultParallelism))
     try:
         query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
         query.awaitTermination()
     finally:
         spark.conf.set(SHUFFLE_PARTITIONS, previous)
+        spark.conf.unset(IDLE_BATCHES)
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
 
@@ -361,7 +366,7 @@ FLOW_COLUMNS = [("seq", "BIGINT"), ("station", "VARCHAR(128)"), ("flow", "INTEGE
 def station_flow_append(stream: DataFrame, url: str, work: str, table: str = "station_flow") -> None:
     """Append every reading (with its batch id) to a database table.
 
-    Redeliveries are dropped by a high-water mark on ``seq``. Before a batch
+    Redeliveries are dropped by the bitmaps of ``seq`` seen. Before a batch
     is appended, rows of the same batch id are deleted, so a batch written
     again leaves the table unchanged.
     """
