@@ -135,6 +135,32 @@ def uv_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- per user
 
+DAILY_USER_RETENTION_SQL = """
+WITH d AS (SELECT DISTINCT trim(user_name, ' \t\n\r\f' || chr(11)) AS u, make_timestamp(event_ms * 1000)::DATE AS day
+           FROM clickstream WHERE user_name IS NOT NULL AND event_ms IS NOT NULL),
+f AS (SELECT u, min(day) AS first_day FROM d GROUP BY u),
+n AS (SELECT first_day, count(*) AS new_users FROM f GROUP BY first_day)
+SELECT first_day, (day - first_day)::INTEGER AS days_later, new_users, count(*) AS users, count(*) / new_users AS retention
+FROM d JOIN f USING (u) JOIN n USING (first_day) GROUP BY 1, 2, 3
+"""
+
+
+def daily_user_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each day's new users click again a number of days later.
+
+    Clicks shrink to one row per user and day before the shuffle, so a busy
+    user costs no more than the days it was active on."""
+    active = _users(clicks(spark, data_dir, "user_name", "event_ms")).select(
+        "user", F.to_date(F.timestamp_millis("event_ms")).alias("day")
+    ).dropna().distinct()
+    since = active.withColumn("first_day", F.min("day").over(Window.partitionBy("user")))
+    cohorts = since.groupBy("first_day", F.datediff("day", "first_day").alias("days_later")).agg(F.count("*").alias("users"))
+    # On the first day all of its new users are active, later at most as many.
+    new_users = F.max("users").over(Window.partitionBy("first_day"))
+    return cohorts.withColumn("new_users", new_users).select(
+        "first_day", "days_later", "new_users", "users", (F.col("users") / F.col("new_users")).alias("retention"))
+
+
 USER_SESSIONS_SQL = """
 WITH c AS (SELECT DISTINCT seq, trim(user_name, ' \t\n\r\f' || chr(11)) AS u, url, event_ms FROM clickstream
            WHERE user_name IS NOT NULL AND event_ms IS NOT NULL),
