@@ -266,9 +266,10 @@ def rule_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     and the sample time inside the version's validity range.
 
     The rule table is joined on the metric name (the planner broadcasts it by
-    its size statistics); matchers and validity are checked per pair.
+    its size statistics); matchers and validity are checked per pair. Repeated
+    samples stay: callers drop them once the rules have left few rows.
     """
-    s = M.distinct_samples(samples(spark, data_dir))
+    s = samples(spark, data_dir)
     r = rules(spark, data_dir).withColumnRenamed("metric", "_rm")
     valid = (F.col("valid_from") <= s["ts"]) & (F.col("valid_to").isNull() | (s["ts"] < F.col("valid_to")))
     pairs = s.join(r, (s["metric"] == F.col("_rm")) & valid)
@@ -282,8 +283,9 @@ def rule_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def breaches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Samples that breach a rule version valid at their time."""
-    return rule_matches(spark, data_dir).where(F.col("breach")).select(
-        "rule_id", "rule_name", "severity", "for_seconds", "labels", "ts", "value")
+    hits = rule_matches(spark, data_dir).where(F.col("breach")).select(
+        "rule_id", "rule_name", "severity", "for_seconds", M.series_key().alias("_sk"), "ts", "value").distinct()
+    return hits.select("rule_id", "rule_name", "severity", "for_seconds", M.labels_of().alias("labels"), "ts", "value")
 
 
 def metric_alert_eval(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -317,8 +319,8 @@ def alert_firing_with_hold(spark: SparkSession, data_dir: str) -> DataFrame:
     samples, computed in time slices so one busy series is not one task.
     """
     evals = rule_matches(spark, data_dir).select(
-        "rule_id", "rule_name", "severity", "for_seconds", "labels", "ts", "value",
-        M.series_key().alias("_k"), F.unix_micros("ts").alias("_us"), F.col("breach").alias("_breach"))
+        "rule_id", "rule_name", "severity", "for_seconds", "ts", "value",
+        M.series_key().alias("_k"), F.unix_micros("ts").alias("_us"), F.col("breach").alias("_breach")).distinct()
     bucket = running.order_bucket(evals, "_us")
     streaks = running.running(evals, ["rule_id", "_k"], ["_us"], bucket,
                               [running.count("_streak", F.when(~F.col("_breach"), F.lit(1)))])
