@@ -131,14 +131,13 @@ def _answer_words(table: pa.Table) -> pa.Table:
     })
 
 
-def _frequent_pairs(table: pa.Table) -> pa.Table:
+def _pair_levels(table: pa.Table) -> pa.Table:
     keys, _, total = _total(table, "<u4")
     level = np.frexp(total)[1] - 1  # the power of two at or below the count
-    kept = level > 0
-    held = [int((level >= n).sum()) for n in range(1, 64)]
+    held = [int((level >= n).sum()) for n in range(64)]
     return pa.table({
-        "range": table.column("range")[:1], "keys": pa.array([keys[kept].tobytes()], pa.binary()),
-        "levels": pa.array([level[kept].astype("u1").tobytes()], pa.binary()), "held": pa.array([held], pa.list_(pa.int64())),
+        "range": table.column("range")[:1], "keys": pa.array([keys.tobytes()], pa.binary()),
+        "levels": pa.array([level.astype("u1").tobytes()], pa.binary()), "held": pa.array([held], pa.list_(pa.int64())),
     })
 
 
@@ -198,12 +197,12 @@ def _build_filter(read: DataFrame, filter_bytes: int) -> PairCounts:
     ranges = max(1, math.ceil(tokens / RANGE_KEYS))
     pairs = stored(
         read.select("block", "learnt", "begin", "n_keys", "keys", "counts", "tokens").mapInArrow(_sent(ranges, True), SENT)
-        .groupBy("range").applyInArrow(_frequent_pairs, "range long, keys binary, levels binary, held array<long>"),
+        .groupBy("range").applyInArrow(_pair_levels, "range long, keys binary, levels binary, held array<long>"),
         "pairs",
     )
     held = dict(pairs.select(F.posexplode("held")).groupBy("pos").agg(F.sum("col")).collect())
-    lowest = 1
-    while sum(n for level, n in held.items() if level + 1 >= lowest) * BITS_PER_ENTRY > 8 * filter_bytes:
+    lowest = 0
+    while sum(n for level, n in held.items() if level >= lowest) * BITS_PER_ENTRY > 8 * filter_bytes:
         lowest += 1
     segments = {r.range: r.bits for r in pairs.select("range", "keys", "levels").mapInArrow(_segment(lowest), "range long, bits binary").collect()}
     size = np.array([len(segments.get(r, b"")) for r in range(ranges)], np.int64)

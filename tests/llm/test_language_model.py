@@ -56,3 +56,12 @@ def test_model_prefers_known_order(spark):
     assert score[100] > score[102] + 2
     assert score_texts(df.limit(0)).count() == 0
     assert score_texts(df.where("not learnt")).where("score > 0 or n_known > 0").count() == 0
+
+
+def test_pairs_seen_once_count(spark):
+    known = [f"w{i}" for i in range(60)]
+    rows = [(1, " ".join(known), True), (2, " ".join(known), False), (3, " ".join(known[::-1]), False)]
+    score = {r.doc_id: r.score for r in score_texts(spark.createDataFrame(rows, "doc_id long, text string, learnt boolean")).collect()}
+    # Each word follows the one before it in every training text that has it: a probability of at least a half.
+    assert score[2] > 61 * math.log10(0.5)
+    assert score[3] < score[2] - 60
