@@ -4,8 +4,10 @@ Each training text is read once into blocks of word numbers. Word counts are
 exact: every block sends its distinct words to tasks by range of hash and gets
 their counts over all texts back. Pairs of words are counted the same way, and
 the power of two below a pair's count goes into a Bloom filter, as one entry for
-each power up to it. The filter travels to all workers; probing it level by
-level until one is missing gives a pair's count to within a factor of two.
+each power up to it. Probing it level by level until one is missing gives a
+pair's count to within a factor of two. The filter grows with the texts, so it
+travels to the workers in parts of bounded size, each for a range of hashes; a
+pass over the blocks scores the tokens whose pairs lie in that range.
 """
 
 from __future__ import annotations
@@ -13,10 +15,11 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -131,13 +134,17 @@ def _answer_words(table: pa.Table) -> pa.Table:
     })
 
 
+def _segment_bytes(levels: np.ndarray) -> int:
+    entries = int(levels.astype(np.int64).sum()) + len(levels)
+    return entries * BITS_PER_ENTRY // 8 + 1
+
+
 def _pair_levels(table: pa.Table) -> pa.Table:
     keys, _, total = _total(table, "<u4")
     level = np.frexp(total)[1] - 1  # the power of two at or below the count
-    held = [int((level >= n).sum()) for n in range(64)]
     return pa.table({
         "range": table.column("range")[:1], "keys": pa.array([keys.tobytes()], pa.binary()),
-        "levels": pa.array([level.astype("u1").tobytes()], pa.binary()), "held": pa.array([held], pa.list_(pa.int64())),
+        "levels": pa.array([level.astype("u1").tobytes()], pa.binary()), "bytes": [_segment_bytes(level)],
     })
 
 
@@ -148,38 +155,39 @@ def _positions(keys: np.ndarray, level: np.ndarray | int, size: np.ndarray | int
         yield ((h & np.uint64(0xFFFFFFFF)) + np.uint64(i) * step) % np.asarray(size).astype(np.uint64)
 
 
-def _segment(lowest: int):
+def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The part of the filter that holds the pairs of one range."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for r, k, v in zip(batch.column("range"), batch.column("keys"), batch.column("levels")):
-                keys, levels = _array(k, "<u4"), _array(v, "u1")
-                entries = int(np.maximum(levels.astype(int) - lowest + 1, 0).sum())
-                bits = np.zeros(8 * (entries * BITS_PER_ENTRY // 8 + 1), bool)
-                for level in range(lowest, int(levels.max(initial=0)) + 1):
-                    for at in _positions(keys[levels >= level], level, len(bits)):
-                        bits[at] = True
-                yield pa.RecordBatch.from_arrays([pa.array([r.as_py()]), pa.array([np.packbits(bits, bitorder="little").tobytes()], pa.binary())], ["range", "bits"])
-
-    return run
+    for batch in batches:
+        for r, k, v in zip(batch.column("range"), batch.column("keys"), batch.column("levels")):
+            keys, levels = _array(k, "<u4"), _array(v, "u1")
+            bits = np.zeros(8 * _segment_bytes(levels), bool)
+            for level in range(int(levels.max(initial=0)) + 1):
+                for at in _positions(keys[levels >= level], level, len(bits)):
+                    bits[at] = True
+            yield pa.RecordBatch.from_arrays([pa.array([r.as_py()]), pa.array([np.packbits(bits, bitorder="little").tobytes()], pa.binary())], ["range", "bits"])
 
 
 @dataclass
 class PairCounts:
-    """The filter: a segment of bits per range of hashes."""
+    """A part of the filter: a segment of bits for each range of hashes from ``first`` on."""
 
     bits: np.ndarray
     start: np.ndarray
     size: np.ndarray
-    lowest: int
+    first: int
+    ranges: int
+
+    def holds(self, pairs: np.ndarray) -> np.ndarray:
+        """Places of the pairs that this part knows about."""
+        segment = _range_of(pairs, self.ranges)
+        return np.flatnonzero((segment >= self.first) & (segment < self.first + len(self.size)))
 
     def count(self, pairs: np.ndarray) -> np.ndarray:
-        """Count of each pair to within a factor of two; 0 if below the lowest level."""
+        """Count of each pair, all of this part, to within a factor of two; 0 if unseen."""
         found = np.zeros(len(pairs))
-        segment = _range_of(pairs, len(self.size))
+        segment = _range_of(pairs, self.ranges) - self.first
         asked = np.flatnonzero(self.size[segment] > 0)
-        for level in range(self.lowest, 64):
+        for level in range(64):
             if not len(asked):
                 break
             own = segment[asked]
@@ -192,22 +200,28 @@ class PairCounts:
         return found
 
 
-def _build_filter(read: DataFrame, filter_bytes: int) -> PairCounts:
-    tokens = read.agg(F.sum("n_tokens")).first()[0] or 0
-    ranges = max(1, math.ceil(tokens / RANGE_KEYS))
-    pairs = stored(
-        read.select("block", "learnt", "begin", "n_keys", "keys", "counts", "tokens").mapInArrow(_sent(ranges, True), SENT)
-        .groupBy("range").applyInArrow(_pair_levels, "range long, keys binary, levels binary, held array<long>"),
-        "pairs",
-    )
-    held = dict(pairs.select(F.posexplode("held")).groupBy("pos").agg(F.sum("col")).collect())
-    lowest = 0
-    while sum(n for level, n in held.items() if level >= lowest) * BITS_PER_ENTRY > 8 * filter_bytes:
-        lowest += 1
-    segments = {r.range: r.bits for r in pairs.select("range", "keys", "levels").mapInArrow(_segment(lowest), "range long, bits binary").collect()}
-    size = np.array([len(segments.get(r, b"")) for r in range(ranges)], np.int64)
-    bits = np.frombuffer(b"".join(segments.get(r, b"") for r in range(ranges)), np.uint8)
-    return PairCounts(bits, np.cumsum(size) - size, 8 * size, lowest)
+def _cuts(sizes: list[int], most: int) -> list[int]:
+    """Edges of runs of ranges with at most ``most`` bytes each, or one range if it has more."""
+    edges, held = [0], 0
+    for r, size in enumerate(sizes):
+        if held and held + size > most:
+            edges.append(r)
+            held = 0
+        held += size
+    return [*edges, len(sizes)]
+
+
+def _part(pairs: DataFrame, first: int, end: int, ranges: int) -> PairCounts:
+    own = pairs.where(F.col("range").between(first, end - 1)).select("range", "keys", "levels")
+    segments = {r.range: r.bits for r in own.mapInArrow(_segments, "range long, bits binary").collect()}
+    size = np.array([len(segments.get(r, b"")) for r in range(first, end)], np.int64)
+    bits = np.frombuffer(b"".join(segments.get(r, b"") for r in range(first, end)), np.uint8)
+    return PairCounts(bits, np.cumsum(size) - size, 8 * size, first, ranges)
+
+
+SCORES = {
+    "id": "long", "learnt": "boolean", "n_tokens": "long", "n_known": "long", "train_tokens": "long", "base_score": "double", "score": "double",
+}
 
 
 def score_texts(docs: DataFrame, id: str = "doc_id", text: str = "text", learnt: str = "learnt", filter_bytes: int = 64 << 20) -> DataFrame:
@@ -218,8 +232,8 @@ def score_texts(docs: DataFrame, id: str = "doc_id", text: str = "text", learnt:
     model), both log10 probabilities. Tokens are words without ASCII white space,
     A-Z lower-cased, and one end per text. Null and empty texts are an end only; a
     null ``learnt`` is false; repeated rows each count; an empty table gives an empty
-    result. The filter takes at most ``filter_bytes``: if a corpus has more, the rarest
-    pairs are scored by their words alone.
+    result. Workers hold ``filter_bytes`` of the filter at a time; a corpus that needs
+    more is scored in as many passes, with the same result.
     """
     spark = docs.sparkSession
     read = stored(
@@ -236,42 +250,66 @@ def score_texts(docs: DataFrame, id: str = "doc_id", text: str = "text", learnt:
     )
     sums = answers.agg(F.sum("distinct"), F.sum("total")).first()
     distinct, total = sums[0] or 0, sums[1] or 0
-    model = spark.sparkContext.broadcast(_build_filter(read, filter_bytes))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(len(batch)):
-                row = batch.slice(i, 1).to_pylist()[0]
-                begin, tokens = _array(row["begin"], "<i8"), _tokens(row)
-                parts = sorted(row["answers"], key=lambda a: a["range"])
-                known = np.concatenate([_array(a["answer"], "<i8") for a in parts])
-                base = (known + SMOOTHING) / (total + SMOOTHING * (distinct + 1))
-                hashes = _array(row["keys"], "<u8")
-                pairs, _ = _pairs(hashes[tokens], begin)
-                before = np.empty(len(tokens), np.int64)
-                count = known[tokens]
-                before[1:] = count[:-1]
-                before[begin[:-1]] = known[np.searchsorted(hashes, END)]
-                seen = np.minimum(model.value.count(pairs), np.minimum(before, count))
-                follow = np.where(before > 0, seen / np.maximum(before, 1), base[tokens])
-                smooth = PAIR_WEIGHT * follow + (1 - PAIR_WEIGHT) * base[tokens]
-                add = lambda values: np.add.reduceat(values, begin[:-1])
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(row["ids"], pa.int64()), pa.array(row["learnt"], pa.bool_()), pa.array(np.diff(begin)),
-                        pa.array(add((count > 0).astype(np.int64))), pa.array(np.full(len(begin) - 1, total, np.int64)),
-                        pa.array(add(np.log10(base)[tokens])), pa.array(add(np.log10(smooth))),
-                    ],
-                    ["id", "learnt", "n_tokens", "n_known", "train_tokens", "base_score", "score"],
-                )
+    tokens = read.agg(F.sum("n_tokens")).first()[0] or 0
+    ranges = max(1, math.ceil(tokens / RANGE_KEYS))
+    pairs = stored(
+        read.select("block", "learnt", "begin", "n_keys", "keys", "counts", "tokens").mapInArrow(_sent(ranges, True), SENT)
+        .groupBy("range").applyInArrow(_pair_levels, "range long, keys binary, levels binary, bytes long"),
+        "pairs",
+    )
+    sizes = dict(pairs.select("range", "bytes").collect())
+    edges = _cuts([sizes.get(r, 0) for r in range(ranges)], filter_bytes)
+
+    def score(model: Broadcast):
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for i in range(len(batch)):
+                    row = batch.slice(i, 1).to_pylist()[0]
+                    begin, tokens = _array(row["begin"], "<i8"), _tokens(row)
+                    parts = sorted(row["answers"], key=lambda a: a["range"])
+                    known = np.concatenate([_array(a["answer"], "<i8") for a in parts])
+                    base = (known + SMOOTHING) / (total + SMOOTHING * (distinct + 1))
+                    hashes = _array(row["keys"], "<u8")
+                    pairs, _ = _pairs(hashes[tokens], begin)
+                    before = np.empty(len(tokens), np.int64)
+                    count = known[tokens]
+                    before[1:] = count[:-1]
+                    before[begin[:-1]] = known[np.searchsorted(hashes, END)]
+                    own = model.value.holds(pairs)
+                    seen = np.minimum(model.value.count(pairs[own]), np.minimum(before[own], count[own]))
+                    alone = base[tokens[own]]
+                    follow = np.where(before[own] > 0, seen / np.maximum(before[own], 1), alone)
+                    smooth = np.zeros(len(tokens))
+                    smooth[own] = np.log10(PAIR_WEIGHT * follow + (1 - PAIR_WEIGHT) * alone)
+                    add = lambda values: np.add.reduceat(values, begin[:-1])
+                    yield pa.RecordBatch.from_arrays(
+                        [
+                            pa.array(np.full(len(begin) - 1, row["block"])), pa.array(np.arange(len(begin) - 1)),
+                            pa.array(row["ids"], pa.int64()), pa.array(row["learnt"], pa.bool_()), pa.array(np.diff(begin)),
+                            pa.array(add((count > 0).astype(np.int64))), pa.array(np.full(len(begin) - 1, total, np.int64)),
+                            pa.array(add(np.log10(base)[tokens])), pa.array(add(smooth)),
+                        ],
+                        ["block", "place", *SCORES],
+                    )
+
+        return run
 
     # A block has as many answers as it has ranges, so their list is bounded by its own words.
     known = answers.groupBy("block").agg(F.collect_list(F.struct("range", "answer")).alias("answers"))
-    return (
-        read.select("block", "ids", "learnt", "begin", "n_keys", "keys", "tokens").join(known, "block")
-        .mapInArrow(score, "id long, learnt boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
-        .withColumnRenamed("id", id).withColumnRenamed("learnt", learnt)
-    )
+    asked = read.select("block", "ids", "learnt", "begin", "n_keys", "keys", "tokens").join(known, "block")
+    if len(edges) > 2:
+        asked = stored(asked, "asked")  # joined once for all passes
+    passes = []
+    for first, end in zip(edges, edges[1:]):
+        model = spark.sparkContext.broadcast(_part(pairs, first, end, ranges))
+        kinds = ", ".join(f"{name} {kind}" for name, kind in SCORES.items())
+        passes.append(stored(asked.mapInArrow(score(model), f"block long, place long, {kinds}"), "scores"))
+        model.destroy()
+    scores = passes[0]
+    if len(passes) > 1:
+        same = [F.first(name).alias(name) for name in SCORES if name != "score"]
+        scores = reduce(DataFrame.unionByName, passes).groupBy("block", "place").agg(*same, F.sum("score").alias("score"))
+    return scores.select(F.col("id").alias(id), F.col("learnt").alias(learnt), *list(SCORES)[2:])
 
 
 def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:

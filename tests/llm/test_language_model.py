@@ -65,3 +65,14 @@ def test_pairs_seen_once_count(spark):
     # Each word follows the one before it in every training text that has it: a probability of at least a half.
     assert score[2] > 61 * math.log10(0.5)
     assert score[3] < score[2] - 60
+
+
+def test_small_filter_parts_give_the_same_scores(spark, sf_tiny, monkeypatch):
+    monkeypatch.setattr(operator, "RANGE_KEYS", 5000)
+    docs = load(spark, sf_tiny, "documents", "doc_id", "text").limit(150).selectExpr("*", "doc_id % 10 > 0 as learnt").localCheckpoint()
+    whole = {r.doc_id: r for r in score_texts(docs).collect()}
+    parts = score_texts(docs, filter_bytes=1000).collect()
+    assert len(parts) == len(whole) > 0
+    for r in parts:
+        assert r.score == pytest.approx(whole[r.doc_id].score, rel=1e-9)
+        assert r[:-1] == whole[r.doc_id][:-1]
