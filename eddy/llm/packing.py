@@ -36,6 +36,9 @@ MERGE_TOKENS = 4 << 20
 # How the vocabulary divides text before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Text that the vocabulary keeps as one token of its own.
+SPECIAL = {"<|endoftext|>": 50256}
+
 
 @lru_cache(maxsize=2)
 def encoding(ranks: str):
@@ -44,7 +47,7 @@ def encoding(ranks: str):
 
     with open(ranks, "rb") as lines:
         merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=merges, special_tokens={})
+    return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=merges, special_tokens=SPECIAL)
 
 
 class _Window:
@@ -130,10 +133,10 @@ def pack(docs: DataFrame, ranks: str, end_id: int = 1, length: int = 2048, windo
     docs = bound_batches(docs).select(F.col("doc_id").cast("long"), "text")
 
     def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, packer = encoding(ranks).encode_ordinary, Packer(length, windows, _first_id(0))
+        encode, packer = encoding(ranks).encode, Packer(length, windows, _first_id(0))
         for batch in blocks(batches, "text"):
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                ids = np.array([*encode(text or ""), end_id], "<u4")
+                ids = np.array([*encode(text or "", allowed_special="all"), end_id], "<u4")
                 packer.add(doc_id, 0, ids, len(ids))
             yield packer.rows()
         packer.close(last=False)

@@ -13,7 +13,6 @@ from eddy.sources.tables import load
 @pytest.fixture(scope="module")
 def encode():
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     return lambda text: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
 
 
@@ -46,7 +45,7 @@ def test_every_token_in_one_piece(spark, sf_tiny, encode):
 
 def test_odd_texts_and_merge_levels(spark, encode, monkeypatch):
     monkeypatch.setattr(packing, "MERGE_TOKENS", 100)
-    texts = {0: None, 1: "", 2: " \n", 3: "<|endoftext|> é́ \U0001F600", 4: "long " * 5000, 5: "x" * 70_000}
+    texts = {0: None, 1: "", 2: " \n", 3: "a <|endoftext|><|endoftext|> é́ \U0001F600 <|endoftext|", 4: "long " * 5000, 5: "x" * 70_000}
     texts |= {i: f"text {i} " * (i % 40) for i in range(6, 300)}
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").selectExpr("*", "5 as start", "'i' as ids")
     rows = packing.pack(docs.repartition(6), packing.default_ranks(), length=64, windows=3).collect()
