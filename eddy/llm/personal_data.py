@@ -3,9 +3,12 @@
 Four kinds with a checkable format are found by pattern: e-mail addresses, IP
 addresses, payment card numbers and international phone numbers. Loose patterns
 then propose further, overlapping spans; boosted trees judge them by format and
-context. They learn from the candidates that the strict patterns confirm and
-those they do not, counted over all texts, and a threshold calibrated on other
-documents selects what is added. All work on texts is done by SQL functions.
+context. They learn from candidates that the strict patterns confirm, phone
+numbers also without their country code, and from those whose form shows that
+they are something else, such as dates and versions. A candidate that is neither
+teaches nothing: it may be what the strict patterns miss. Examples are counted
+over all texts, and a threshold calibrated on other documents selects what is
+added. All work on texts is done by SQL functions.
 """
 
 from __future__ import annotations
@@ -33,6 +36,17 @@ LOOSE = [
     ("", r"(?<![0-9+])\+?\(?[0-9]++(?:[ ./()-]{1,2}[0-9]++)++"),
     ("", r"(?<![0-9])[0-9]{7,}+"),
 ]
+_YEAR, _MONTH_OR_DAY = "(?:1[0-9]|20)[0-9]{2}", "(?:0?[1-9]|[12][0-9]|3[01])"
+# Whole candidates that are no personal data.
+ORDINARY = "^(?:" + "|".join([
+    rf"{_YEAR}([-/. ]){_MONTH_OR_DAY}\1{_MONTH_OR_DAY}(?:[ -][0-9]{{1,2}})?",  # date, perhaps with the hour
+    rf"{_MONTH_OR_DAY}([-/. ]){_MONTH_OR_DAY}\2{_YEAR}(?:[ -][0-9]{{1,2}})?",
+    rf"{_YEAR}(?:[ ./-]{{1,2}}{_YEAR}){{1,3}}",  # range of years
+    r"[0-9]++\.[0-9]++",  # decimal number
+    r"[0-9]{1,3}(?:\.[0-9]{1,3}){2,3}",  # version
+    r"1[0-9]{9}(?:[0-9]{3})?",  # seconds or milliseconds since 1970
+    r"[^@]*+@[^.]*+",  # no domain
+]) + ")$"
 SPAN = "array<struct<start:int,end:int,found:string>>"
 
 
@@ -84,6 +98,30 @@ def _touches(span: Column, others: Column) -> Column:
     return F.exists(others, lambda o: (o["start"] < span["end"]) & (span["start"] < o["end"]))
 
 
+def _in_word(text: Column, span: Column) -> Column:
+    """Whether a number is a piece of a longer name, such as a hexadecimal digest."""
+    around = F.concat(F.when(span["start"] > 0, F.substring(text, span["start"], F.lit(1))).otherwise(""), F.substring(text, span["end"] + 1, F.lit(1)))
+    return ~span["found"].contains("@") & around.rlike("[A-Za-z_]")
+
+
+def _ordinary(text: Column, span: Column) -> Column:
+    """Whether the form of a candidate shows that it is no personal data."""
+    digits = _digits(span["found"])
+    size = F.length(digits)
+    wrong_size = ~span["found"].contains("@") & ((size < 7) | (size > 19))
+    return wrong_size | F.when(size.between(13, 19), ~_luhn(digits) & ~span["found"].contains("@")).otherwise(F.lit(False)) | (
+        span["found"].rlike(ORDINARY) | _in_word(text, span)
+    )
+
+
+def _examples(span: Column) -> Column:
+    """A confirmed candidate and, if it is an international phone number, the same
+    as people write it at home."""
+    at_home = F.regexp_replace(span["found"], r"^\+(?:[0-9]{1,3}[ ./-]+)?", "")
+    plain = F.struct(span["start"].alias("start"), span["end"].alias("end"), at_home.alias("found"))
+    return F.when(span["found"].startswith("+"), F.array(span, plain)).otherwise(F.array(span))
+
+
 def _features(text: Column, span: Column) -> list[Column]:
     """Small whole numbers, so that equal candidates can be counted together."""
     found, start = span["found"], span["start"]
@@ -98,6 +136,7 @@ def _features(text: Column, span: Column) -> list[Column]:
         found.contains("(").cast("int"),
         found.rlike(r"\.[A-Za-z]{2,}$").cast("int"),
         before.rlike(r"[0-9]\s*$").cast("int"),
+        _in_word(text, span).cast("int"),
         before.rlike(r"(?i)(?:tel|phone|call|fax|mail|contact|card|address)").cast("int"),
     ]
 
@@ -112,7 +151,7 @@ def with_base(docs: DataFrame, text: str) -> DataFrame:
 
 
 def learn(found: DataFrame, precision: float):
-    """Trees and threshold from counts of candidates over all texts of ``found``.
+    """Trees and threshold from counts of examples over all texts of ``found``.
 
     The driver gets one row per distinct combination of features, whose number
     does not depend on the number of texts. One text in four calibrates."""
@@ -120,10 +159,14 @@ def learn(found: DataFrame, precision: float):
     seen = found.where(F.size("_loose") > 0).select(
         "_t", base.alias("_base"), (F.pmod(F.xxhash64("_t"), F.lit(4)) == 0).alias("held"), F.explode("_loose").alias("s")
     )
+    label = F.when(_touches(F.col("s"), F.col("_base")), 1).when(_ordinary(F.col("_t"), F.col("s")), 0)
+    seen = seen.withColumn("y", label).where("y is not null").withColumn(
+        "s", F.explode(F.when(F.col("y") == 1, _examples(F.col("s"))).otherwise(F.array("s")))
+    )
     features = _features(F.col("_t"), F.col("s"))
     names = [f"f{i}" for i in range(len(features))]
     cells = (
-        seen.select("held", _touches(F.col("s"), F.col("_base")).cast("int").alias("y"), *[f.alias(n) for f, n in zip(features, names)])
+        seen.select("held", "y", *[f.alias(n) for f, n in zip(features, names)])
         .groupBy("held", *names).agg(F.sum("y"), F.count("*")).collect()
     )
     table = np.array([[*map(int, c)] for c in cells], np.int64).reshape(-1, len(names) + 3)
@@ -156,7 +199,7 @@ def find_personal_data(docs: DataFrame, text: str = "text", precision: float = 0
     plain = lambda k: lambda s: F.struct(F.lit(k).alias("kind"), s["start"].alias("start"), s["end"].alias("end"))
     base = F.concat(*[F.transform(F.col(f"_{name}"), plain(k)) for k, name in enumerate(KINDS)])
     found = found.withColumn("base", base)
-    added = F.filter("_loose", lambda s: ~_touches(s, F.col("base")))
+    added = F.filter("_loose", lambda s: ~_touches(s, F.col("base")) & ~_ordinary(F.col("_t"), s))
     found = found.withColumn("_free", F.when(F.size("_loose") > 0, added).otherwise(F.array().cast(SPAN)))
     judged = F.transform("_free", lambda s: F.struct(
         log_odds(trees, _features(F.col("_t"), s)).alias("odds"), s["start"].alias("start"), s["end"].alias("end"), _kind(s["found"]).alias("kind")

@@ -64,5 +64,20 @@ def test_redaction_keeps_the_rest(spark):
     assert redact(docs.limit(0)).count() == 0
 
 
+def test_phone_numbers_without_country_code_are_added(spark):
+    # Made-up contact data among ordinary numbers.
+    rng = random.Random(5)
+    number = lambda n: "".join(rng.choice("23456789") for _ in range(n))
+    texts = []
+    for i in range(300):
+        texts.append(f"Item {i}: ring +1 ({number(3)}) {number(3)}-{number(4)} or +44 {number(2)} {number(4)} {number(4)} today.")
+        texts.append(f"Item {i}: version {i % 9}.{i % 7}.12 of 2019-0{i % 9 + 1}-1{i % 10}, pages {i}-{i + 12}, years 1990-2004, id 4111 1111 1111 1112.")
+    texts += [f"Item {i}: ring 555 010 {number(4)} today." for i in range(100)]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = {r.doc_id: r.text for r in redact(docs).collect()}
+    assert all(got[i] == f"Item {i - 600}: ring [PHONE] today." for i in range(600, 700))
+    assert all(got[i] == texts[i] for i in range(1, 600, 2))
+
+
 def test_kinds_are_in_order():
     assert KINDS == ["email", "ip", "card", "phone"]
