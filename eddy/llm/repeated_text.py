@@ -5,9 +5,9 @@ else. Only strings that can repeat are ever sorted: each string belongs to the
 anchor with the smallest hash in it, a short run of bytes, so equal strings have
 equal anchors, and an anchor that occurs once rules out all its strings. The
 texts around repeated anchors are sorted onward from the anchor and backward
-from it, as suffix arrays by deep-shallow sorting: multikey quicksort on a few
-leading characters of eight bytes, then blind tries for groups that agree so
-far. How far two neighbourhoods agree in both directions gives the strings they
+from it, as suffix arrays by deep-shallow sorting: one array sort by the first
+three words of eight bytes, then blind tries for groups that agree so far. How
+far two neighbourhoods agree in both directions gives the strings they
 share.
 """
 
