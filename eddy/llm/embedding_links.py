@@ -29,6 +29,8 @@ LIST_SIZE = 512
 MOST_LISTS = 4096
 #: Standard deviations of a random difference that probing allows for.
 DEVIATIONS = 4
+#: Equal for equal vectors of a label.
+KEY = ["label", "k1", "k2"]
 
 
 def _unit(x: np.ndarray) -> np.ndarray:
@@ -141,36 +143,13 @@ def _search(index: Index, cosine: float):
     return run
 
 
-def link_embeddings(
-    vectors: DataFrame, id: str = "vec_id", vector: str = "embedding", label: str = "label", cosine: float = 0.93, sample: int = 20_000,
-) -> DataFrame:
-    """Per row its id, ``n_links`` (other rows linked directly), ``component_id``
-    (smallest id it reaches by links) and ``kept`` (it is that id).
-
-    Rows link when their labels are equal and the cosine, in double precision, is
-    at least ``cosine``. Rows link with nothing if the label or vector is null, the
-    vector is empty, zero or has null or non-finite components, or its length is
-    not the most common one. Equal vectors are compared once and counted each. The
-    index is fitted to at most ``sample`` distinct vectors, chosen by hash; every
-    vector is indexed. An empty table gives an empty result; other columns are not read.
-    """
-    spark = vectors.sparkSession
-    rows = vectors.select(F.col(id).alias("id"), F.col(vector).cast("array<double>").alias("vector"), F.col(label).alias("label"))
-    sound = F.forall("vector", lambda v: v.isNotNull() & (F.abs(v) < float("inf")) & ~F.isnan(v)) & F.exists("vector", lambda v: v != 0)
-    key = ["label", "k1", "k2"]
-    rows = rows.withColumns({"k1": F.xxhash64("vector"), "k2": F.xxhash64(F.lit(1), "vector"), "ok": F.coalesce(sound, F.lit(False))})
-    usable = rows.where("ok and id is not null and label is not null")
-    common = usable.groupBy(F.size("vector").alias("d")).count().orderBy(F.desc("count"), "d").first()
-    length = common.d if common else 1
-    nodes = stored(
-        usable.where(F.size("vector") == length).groupBy(*key)
-        .agg(F.min("id").cast("long").alias("node"), F.count("*").alias("copies"), F.first("vector").alias("vector")),
-        "vectors",
-    )
+def _linked(nodes: DataFrame, cosine: float, sample: int) -> DataFrame:
+    """``n`` and ``c`` (links and component) of distinct vectors of one length."""
+    spark = nodes.sparkSession
     total = nodes.count()
     chosen = [r.vector for r in nodes.orderBy("k1", "k2", "label").limit(sample).select("vector").collect()]
     index = Index.fit(
-        _unit(np.array(chosen)) if chosen else np.ones((1, length)), min(max(1, total // LIST_SIZE), MOST_LISTS, max(1, len(chosen) // 8))
+        _unit(np.array(chosen)) if chosen else np.ones((1, 1)), min(max(1, total // LIST_SIZE), MOST_LISTS, max(1, len(chosen) // 8))
     )
     shared = spark.sparkContext.broadcast(index)
 
@@ -187,7 +166,7 @@ def link_embeddings(
                         [*out.columns, pa.array(where, pa.int64()), pa.array(np.full(len(take), asks))], [*out.schema.names, "list", "asks"]
                     )
 
-    kind = rows.schema["label"].dataType.simpleString()
+    kind = nodes.schema["label"].dataType.simpleString()
     placed = stored(
         nodes.select("label", "node", "copies", "vector")
         .mapInArrow(place, f"label {kind}, node long, copies long, vector array<double>, list long, asks boolean"),
@@ -212,11 +191,41 @@ def link_embeddings(
     found = stored(met.groupBy("label", "list", "qb", "mb").applyInArrow(search, "node long, links long, reached long"), "links")
     joined = components(found.select(F.col("node").alias("u"), F.col("reached").alias("v")))
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
-    result = (
-        nodes.select(*key, "node", "copies").join(links, "node", "left").join(joined, "node", "left")
-        .select(*key, (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n"), F.coalesce("component", "node").alias("c"), F.lit(True).alias("ok"))
+    return (
+        nodes.select(*KEY, "node", "copies").join(links, "node", "left").join(joined, "node", "left")
+        .select(*KEY, (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n"), F.coalesce("component", "node").alias("c"), F.lit(True).alias("ok"))
     )
-    return rows.select("id", *key, "ok").join(result, [*key, "ok"], "left").select(
+
+
+def link_embeddings(
+    vectors: DataFrame, id: str = "vec_id", vector: str = "embedding", label: str = "label", cosine: float = 0.93, sample: int = 20_000,
+) -> DataFrame:
+    """Per row its id, ``n_links`` (other rows linked directly), ``component_id``
+    (smallest id it reaches by links) and ``kept`` (it is that id).
+
+    Rows link when their labels are equal and the cosine, in double precision, is
+    at least ``cosine``. Rows link with nothing if the label or vector is null, or the
+    vector is empty, zero or has null or non-finite components. Only vectors of one
+    length are compared. Equal vectors are compared once and counted each. Each length
+    has its own index, fitted to at most ``sample`` distinct vectors, chosen by hash;
+    every vector is indexed. An empty table gives an empty result; other columns are not read.
+    """
+    rows = vectors.select(F.col(id).alias("id"), F.col(vector).cast("array<double>").alias("vector"), F.col(label).alias("label"))
+    sound = F.forall("vector", lambda v: v.isNotNull() & (F.abs(v) < float("inf")) & ~F.isnan(v)) & F.exists("vector", lambda v: v != 0)
+    rows = rows.withColumns({"k1": F.xxhash64("vector"), "k2": F.xxhash64(F.lit(1), "vector"), "ok": F.coalesce(sound, F.lit(False))})
+    usable = rows.where("ok and id is not null and label is not null")
+    result = None
+    for length in sorted(r.d for r in usable.select(F.size("vector").alias("d")).distinct().collect()):
+        nodes = stored(
+            usable.where(F.size("vector") == length).groupBy(*KEY)
+            .agg(F.min("id").cast("long").alias("node"), F.count("*").alias("copies"), F.first("vector").alias("vector")),
+            "vectors",
+        )
+        found = _linked(nodes, cosine, sample)
+        result = found if result is None else result.unionByName(found)
+    if result is None:
+        result = usable.select(*KEY, F.lit(0).alias("n"), F.col("id").alias("c"), "ok")
+    return rows.select("id", *KEY, "ok").join(result, [*KEY, "ok"], "left").select(
         F.col("id").alias(id), F.coalesce("n", F.lit(0)).cast("long").alias("n_links"),
         F.coalesce("c", "id").cast("long").alias("component_id"), F.coalesce(F.coalesce("c", "id") == F.col("id"), F.lit(True)).alias("kept"),
     )

@@ -13,6 +13,7 @@ from __future__ import annotations
 import base64
 import math
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -38,6 +39,8 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 
 # Text that the vocabulary keeps as one token of its own.
 SPECIAL = {"<|endoftext|>": 50256}
+#: White space in a row that the fast encoder is not given: it fails on about a million.
+LONG_SPACE = re.compile(r"\s{50000}")
 
 
 @lru_cache(maxsize=2)
@@ -50,6 +53,21 @@ def encoding(ranks: str):
     return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=merges, special_tokens=SPECIAL)
 
 
+@lru_cache(maxsize=2)
+def tokenizer(path: str):
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(path)
+
+
+def token_ids(text: str, ranks: str) -> list[int]:
+    """Ids of a text. Both encoders give the same; the one that reads the JSON file
+    beside ``ranks`` is slower but takes any text."""
+    if len(text) >= 50_000 and LONG_SPACE.search(text):
+        return tokenizer(os.path.splitext(ranks)[0] + ".json").encode(text, add_special_tokens=False).ids
+    return encoding(ranks).encode(text, allowed_special="all")
+
+
 class _Window:
     def __init__(self):
         self.pieces: list[tuple] = []
@@ -133,10 +151,10 @@ def pack(docs: DataFrame, ranks: str, end_id: int = 1, length: int = 2048, windo
     docs = bound_batches(docs).select(F.col("doc_id").cast("long"), "text")
 
     def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, packer = encoding(ranks).encode, Packer(length, windows, _first_id(0))
+        packer = Packer(length, windows, _first_id(0))
         for batch in blocks(batches, "text"):
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                ids = np.array([*encode(text or "", allowed_special="all"), end_id], "<u4")
+                ids = np.array([*token_ids(text or "", ranks), end_id], "<u4")
                 packer.add(doc_id, 0, ids, len(ids))
             yield packer.rows()
         packer.close(last=False)

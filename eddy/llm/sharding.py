@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from eddy.session import fresh_dir
+from eddy.llm.storage import stored
 from eddy.sources.tables import load
 
 KEY_BITS = 62
@@ -31,8 +31,8 @@ def row_size(text: str = "text"):
 
 def sort_key(text: str = "text"):
     """Text hash in the high half, a hash of the row's place in the input in
-    the low half. The place is stable for a table scan, so a retried task gives
-    every row the same key."""
+    the low half. The place depends on how Spark splits the input, so the key is
+    written with the row and never computed again."""
     half = KEY_BITS // 2
     high = F.shiftrightunsigned(F.xxhash64(F.coalesce(text, F.lit(""))), 64 - half)
     low = F.shiftrightunsigned(F.xxhash64(F.monotonically_increasing_id()), 64 - half)
@@ -105,12 +105,9 @@ def shard_by_bytes(
     error of a cut as a share of a shard; a cut never divides a row. A shard is
     written by as many tasks as it has cells of about ``cell_bytes``.
     """
-    spark = docs.sparkSession
     docs = docs.drop("shard", "slot")
-    keyed = docs.withColumns({"_key": sort_key(text), "_size": row_size(text)})
-    path = fresh_dir(spark, "shard-sizes")
-    keyed.select("_key", "_size").write.parquet(path)
-    sizes = spark.read.parquet(path)
+    keyed = stored(docs.withColumns({"_key": sort_key(text), "_size": row_size(text)}), "shard-keys")
+    sizes = keyed.select("_key", "_size")
 
     splitters = find_splitters(sizes, shards, tolerance)
     total = sizes.agg(F.sum("_size")).first()[0] or 0

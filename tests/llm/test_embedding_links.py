@@ -15,8 +15,9 @@ def _brute(rows, cosine=0.93):
     }
     label = {i: k for i, _, k in rows}
     ids = list(sound)
-    x = np.array([sound[i] / np.linalg.norm(sound[i]) for i in ids])
-    same = np.array([[label[a] == label[b] for b in ids] for a in ids])
+    width = max(map(len, sound.values()))
+    x = np.array([np.pad(sound[i], (0, width - len(sound[i]))) / np.linalg.norm(sound[i]) for i in ids])
+    same = np.array([[label[a] == label[b] and len(sound[a]) == len(sound[b]) for b in ids] for a in ids])
     linked = (x @ x.T >= cosine) & same
     np.fill_diagonal(linked, False)
     reach = {i: i for i, _, _ in rows}
@@ -50,6 +51,7 @@ def test_odd_vectors_and_small_blocks(spark, monkeypatch):
     rows = [(10 * i, (base[i % 12] + rng.normal(size=16) * 0.12).tolist(), i % 2) for i in range(240)]
     copy = rows[5][1]
     rows += [(5 + 10 * i, copy, 1) for i in range(60)] + [(3, [2 * c for c in copy], 1), (13, copy, None), (23, copy, 0)]
+    rows += [(93, copy[:3], 1), (103, copy[:3], 1), (113, copy[:3] + [0.0], 1), (123, [5 * c for c in copy[:3]], 1)]
     nan, none = [float("nan")] * 16, [None] * 16
     rows += [(33, None, 1), (43, [], 1), (53, [0.0] * 16, 1), (63, nan, 1), (73, none, 1), (83, [float("inf")] * 16, 1)]
     df = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int").selectExpr("*", "1 as node", "2 as list")

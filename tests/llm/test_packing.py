@@ -55,3 +55,9 @@ def test_odd_texts_and_merge_levels(spark, encode, monkeypatch):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert packing.pack(docs, packing.default_ranks()).count() == 0
+
+
+def test_endless_white_space(spark, encode):
+    texts = {1: " " * 2_000_000, 2: "a" + "\n" * 2_000_000 + "b", 3: "word\t \n" * 300_000 + " end"}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    _check(packing.pack(docs, packing.default_ranks()).collect(), texts, encode, 2048)
