@@ -10,6 +10,7 @@ notices, adverts, forms and reader comments never count and are never kept.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -59,6 +60,8 @@ BOILERPLATE_WORDS = set(
     "recommended recommendations comment comments commentlist disqus respond replies widget toolbar pagination "
     "pager copyright".split()
 )
+# Elements of the article itself: their names say what they are about.
+PROSE = set("h1 h2 h3 h4 h5 h6 p pre blockquote figure figcaption li dt dd".split())
 LAYOUT_WORDS = {"has", "with", "no", "without"}
 
 
@@ -74,7 +77,7 @@ def _is_boilerplate(tag: str, attributes: str, by_name: bool) -> bool:
         return True
     if named.get("role", "").lower() in BOILERPLATE_ROLES:
         return True
-    if not by_name or tag in ARTICLES or tag == "body":
+    if not by_name or tag in ARTICLES or tag in PROSE or tag == "body":
         return False
     words = set(_WORD.findall(f"{named.get('class', '')} {named.get('id', '')}".lower()))
     return bool(words & BOILERPLATE_WORDS) and not words & LAYOUT_WORDS
@@ -85,6 +88,7 @@ class _Page:
 
     def __init__(self, html: str, by_name: bool):
         self.tag, self.parent, self.dropped = ["#page"], [-1], [False]
+        self.container = [0]  # the element itself or the nearest container around it
         self.blocks: list[tuple[int, str, int]] = []
         self._parts: list[tuple[str, bool]] = []
         self._read(html, by_name)
@@ -100,6 +104,7 @@ class _Page:
 
     def _read(self, html: str, by_name: bool) -> None:
         stack, in_link, at = [0], False, 0
+        depth = Counter()  # open elements by tag
         lower = None
         while m := _TAG.search(html, at):
             if m.start() > at:
@@ -122,15 +127,19 @@ class _Page:
                 continue
             self._end_block(stack[-1])
             if closing:
-                if any(self.tag[e] == tag for e in stack[1:]):
-                    while self.tag[stack.pop()] != tag:
-                        pass
+                while depth[tag]:
+                    ended = self.tag[stack.pop()]
+                    depth[ended] -= 1
+                    if ended == tag:
+                        break
                 in_link = False
                 continue
-            self._close_implied(stack, tag)
+            self._close_implied(stack, depth, tag)
             if tag in VOID:
                 continue
             self.tag.append(tag)
+            depth[tag] += 1
+            self.container.append(len(self.container) if tag in CONTAINERS else self.container[stack[-1]])
             self.parent.append(stack[-1])
             self.dropped.append(self.dropped[stack[-1]] or _is_boilerplate(tag, m[3], by_name))
             stack.append(len(self.tag) - 1)
@@ -138,19 +147,22 @@ class _Page:
             self._parts.append((html[at:], in_link))
         self._end_block(stack[-1])
 
-    def _close_implied(self, stack: list[int], tag: str) -> None:
+    def _close_implied(self, stack: list[int], depth: Counter, tag: str) -> None:
+        ends = CLOSES.get(tag, set())
+        keep = len(stack)
         if self.tag[stack[-1]] == "p":
-            stack.pop()
-        ends = CLOSES.get(tag)
-        if not ends:
-            return
-        for depth in range(len(stack) - 1, 0, -1):
-            if self.tag[stack[depth]] in ends:
-                del stack[depth:]
-                if tag != "tr":
-                    return
-            elif self.tag[stack[depth]] in LIMITS:
-                return
+            keep -= 1
+        if any(depth[end] for end in ends):
+            for at in range(keep - 1, 0, -1):
+                if self.tag[stack[at]] in ends:
+                    keep = at
+                    if tag != "tr":
+                        break
+                elif self.tag[stack[at]] in LIMITS:
+                    break
+        for e in stack[keep:]:
+            depth[self.tag[e]] -= 1
+        del stack[keep:]
 
     def ancestors(self, element: int) -> Iterator[int]:
         while element >= 0:
@@ -161,12 +173,13 @@ class _Page:
         points: dict[int, float] = {}
         for element, text, linked in self.blocks:
             share = (1 + text.count(",") + len(text) / 100) * max(0.0, 1 - linked / len(text))
-            for e in self.ancestors(element):
-                if self.tag[e] in CONTAINERS:
-                    points[e] = points.get(e, 0.0) + share
-                    share /= 2
-                    if share < 1e-3:
-                        break
+            e = self.container[element]
+            while share >= 1e-3:
+                points[e] = points.get(e, 0.0) + share
+                share /= 2
+                if not e:
+                    break
+                e = self.container[self.parent[e]]
         if not points:
             return []
         best = max(points, key=lambda e: (points[e], -e))
@@ -181,16 +194,17 @@ class _Page:
             if around > 0 and self.parent[e] == around and self.tag[e] == self.tag[best] and p >= 0.2 * points[best]
         }
         loose = around if self.tag[best] not in ARTICLES and around > 0 else None
-        return [text for element, text, linked in self.blocks if self._keeps(element, text, linked, kept, loose)]
-
-    def _keeps(self, element: int, text: str, linked: int, kept: set[int], loose: int | None) -> bool:
-        if any(e in kept for e in self.ancestors(element)):
-            return True
-        # A paragraph of prose beside the best container.
-        return (
-            loose is not None and self.parent[element] == loose and self.tag[element] == "p"
-            and len(text) > 80 and linked < len(text) / 4
-        )
+        inside = [False] * len(self.tag)
+        for e, parent in enumerate(self.parent):
+            inside[e] = e in kept or (e > 0 and inside[parent])
+        return [
+            text for element, text, linked in self.blocks
+            # A paragraph of prose beside the best container counts as well.
+            if inside[element] or (
+                loose is not None and self.parent[element] == loose and self.tag[element] == "p"
+                and len(text) > 80 and linked < len(text) / 4
+            )
+        ]
 
 
 def main_text(html: str | None) -> str:
@@ -213,8 +227,10 @@ def _main_text(pages: Iterator[pd.Series]) -> Iterator[pd.Series]:
 
 
 def with_main_text(pages: DataFrame, html: str = "html", output: str = "text") -> DataFrame:
-    """Add the main text of each page as ``output``; a row depends on its own
-    page only, so nothing is shuffled."""
+    """Add the main text of each page as ``output``, in place of a column of that name.
+
+    A row depends on its own page only, so nothing is shuffled: repeated rows stay
+    and give equal texts, and an empty table stays empty."""
     return pages.withColumn(output, _main_text(F.col(html)))
 
 
