@@ -20,6 +20,8 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eddy.operators import running
+
 UPSERT = "UPSERT"
 DELETE = "DELETE"
 
@@ -41,6 +43,35 @@ def apply_changes(snapshot: DataFrame, changes: DataFrame, keys: list[str], valu
     return last.where(F.col("_last._op") == UPSERT).select(*keys, *[F.col(f"_last.{v}").alias(v) for v in values])
 
 
+def history(snapshot: DataFrame, changes: DataFrame, keys: list[str], values: list[str],
+            seq: str = "seq", op: str = "op", time: str = "change_ms") -> DataFrame:
+    """Every unbroken period in which a key had the same values.
+
+    ``from_<seq>`` and ``from_<time>`` name the change that began it (null: the
+    snapshot did), ``to_<seq>`` and ``to_<time>`` the one that ended it (null: it
+    lasts). Changes that leave a key as it was are passed over. What a change met
+    and what followed it are running aggregates per key, so a busy key's changes
+    are divided among tasks.
+    """
+    start = -(2**63)
+    base = snapshot.select(*keys, *values, F.lit(start).alias("_at"), F.lit(None).cast("bigint").alias("_time"), F.lit(True).alias("_there"))
+    delta = changes.select(*keys, *[F.when(F.col(op) == UPSERT, F.col(v)).alias(v) for v in values], F.col(seq).alias("_at"),
+                           F.col(time).alias("_time"), (F.col(op) == UPSERT).alias("_there"))
+    rows = base.unionByName(delta).withColumn("_state", F.struct("_there", *values))
+    bucket = running.order_bucket(rows, "_at", source=changes.select(F.col(seq).alias("_at")))
+    if bucket is not None:
+        bucket = F.when(F.col("_at") == start, -1).otherwise(bucket)
+    met = running.running(rows, keys, ["_at"], bucket, [running.highest("_met", F.struct("_at", "_state"), inclusive=False)])
+    before = F.coalesce(F.col("_met._state"), F.struct(F.lit(False).alias("_there"), *[F.lit(None).cast(rows.schema[v].dataType).alias(v) for v in values]))
+    turns = met.where(~F.col("_state").eqNullSafe(before)).drop("_met", "_state").withColumn("_back", -(F.col("_at") + 1))
+    ended = running.running(turns, keys, ["_back"], None if bucket is None else -bucket,
+                            [running.lowest("_next", F.struct("_at", "_time"), inclusive=False)])
+    began = F.when(F.col("_at") != start, F.col("_at"))
+    return ended.where("_there").select(
+        *keys, *values, began.alias(f"from_{seq}"), F.col("_time").alias(f"from_{time}"),
+        F.col("_next._at").alias(f"to_{seq}"), F.col("_next._time").alias(f"to_{time}"))
+
+
 def delete_where(table: DataFrame, predicate: Column) -> DataFrame:
     """Rows that remain after ``DELETE ... WHERE predicate`` (unknown keeps the row)."""
     return table.where(~F.coalesce(predicate, F.lit(False)))

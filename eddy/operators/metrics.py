@@ -15,6 +15,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eddy.operators import running
+
 DEFAULT_LOOKBACK = dt.timedelta(minutes=5)
 
 
@@ -71,6 +73,21 @@ def range_vector(df: DataFrame, t, window: dt.timedelta) -> DataFrame:
     return df.where((F.col("ts") > lo) & (F.col("ts") <= t))
 
 
+def counter_growth(df: DataFrame) -> DataFrame:
+    """Add ``growth`` to each sample of counter series: how much the counter rose
+    since the series' previous sample. A lower value means that it was reset and
+    counts whole; a series' first sample has none. Of several values at one time the
+    largest counts. A long series is divided along time.
+    """
+    rows = df.groupBy("metric", series_key().alias("_sk"), "ts").agg(F.max("value").alias("value"))
+    rows = rows.withColumn("_us", F.unix_micros("ts"))
+    bucket = running.order_bucket(rows, "_us", source=df.select(F.unix_micros("ts").alias("_us")))
+    rows = running.running(rows, ["metric", "_sk"], ["_us"], bucket, [running.highest("_last", F.struct("_us", "value"), inclusive=False)])
+    before = F.col("_last.value")
+    growth = F.when(F.col("value") < before, F.col("value")).otherwise(F.col("value") - before)
+    return rows.select("metric", labels_of("_sk").alias("labels"), "ts", "value", growth.alias("growth"))
+
+
 def instant_vector(df: DataFrame, t, lookback: dt.timedelta = DEFAULT_LOOKBACK) -> DataFrame:
     """The latest sample of each series in ``(t - lookback, t]``.
 

@@ -333,3 +333,30 @@ def alert_firing_with_hold(spark: SparkSession, data_dir: str) -> DataFrame:
                          "samples").agg(F.min("ts").alias("fired_at")).select(
         "rule_id", "rule_name", "severity", M.labels_of("_k").alias("labels"), "active_since", "fired_at",
         "last_breach", "samples")
+
+
+SERVICE_HEALTH_HOURLY_SQL = """
+WITH s AS (SELECT metric, labels, ts, max(value) AS value FROM metric_samples
+           WHERE metric IN ('http_requests_total', 'up') AND isfinite(value) GROUP BY ALL),
+g AS (SELECT *, lag(value) OVER (PARTITION BY metric, labels ORDER BY ts) AS old FROM s),
+h AS (SELECT *, coalesce(labels['instance'], '') AS instance, date_trunc('hour', ts) AS hour, CASE WHEN value < old THEN value ELSE value - old END AS growth,
+        metric = 'up' AS is_up FROM g),
+a AS (SELECT instance, hour, coalesce(sum(growth) FILTER (NOT is_up), 0) AS requests,
+        coalesce(sum(growth) FILTER (NOT is_up AND labels['status'] = '500'), 0) AS errors,
+        avg((value = 1)::INT) FILTER (is_up) AS uptime FROM h GROUP BY ALL)
+SELECT instance, hour, requests, errors, CASE WHEN requests <> 0 THEN errors / requests END AS error_ratio, uptime FROM a
+"""
+
+
+def service_health_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests, server errors and uptime of every instance per hour."""
+    v = F.col("value")
+    df = samples(spark, data_dir).where(F.col("metric").isin("http_requests_total", "up") & ~F.isnan(v) & (F.abs(v) < float("inf")))
+    served = F.col("metric") == "http_requests_total"
+    hourly = M.counter_growth(df).groupBy(M.label("instance").alias("instance"), F.date_trunc("hour", "ts").alias("hour")).agg(
+        F.coalesce(F.sum(F.when(served, F.col("growth"))), F.lit(0.0)).alias("requests"),
+        F.coalesce(F.sum(F.when(served & (M.label("status") == "500"), F.col("growth"))), F.lit(0.0)).alias("errors"),
+        F.avg(F.when(F.col("metric") == "up", (v == 1).cast("int"))).alias("uptime"),
+    )
+    ratio = F.when(F.col("requests") != 0, F.col("errors") / F.col("requests"))
+    return hourly.select("instance", "hour", "requests", "errors", ratio.alias("error_ratio"), "uptime")

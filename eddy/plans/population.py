@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eddy.operators.keyed import SnapshotStore, apply_changes, create_table, first_broken_rule
+from eddy.operators.keyed import SnapshotStore, apply_changes, create_table, first_broken_rule, history
 from eddy.session import fresh_dir
 from eddy.sources.tables import load, materialize, once_per
 
@@ -131,3 +131,19 @@ def population_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     joined = c.join(s, (c["state"] == s["_s"]) & (c["city"] == s["_c"]), "left")
     return joined.select("seq", "state", "city", "op", F.coalesce(F.col("_hit"), F.lit(False)).alias("existed"),
                          "old_population", F.col("population").alias("new_population"))
+
+
+POPULATION_HISTORY_SQL = """
+WITH e AS (SELECT state, city, population, -1 AS seq, NULL::BIGINT AS ms, true AS there FROM (SELECT DISTINCT * FROM city_population)
+           UNION ALL SELECT state, city, CASE WHEN op = 'UPSERT' THEN population END, seq, change_ms, op = 'UPSERT'
+           FROM (SELECT DISTINCT * FROM population_changes)),
+p AS (SELECT *, coalesce(lag(there) OVER k, false) AS was, lag(population) OVER k AS old FROM e WINDOW k AS (PARTITION BY state, city ORDER BY seq)),
+t AS (SELECT *, lead(seq) OVER k AS to_seq, lead(ms) OVER k AS to_ms FROM p
+      WHERE there <> was OR (there AND population IS DISTINCT FROM old) WINDOW k AS (PARTITION BY state, city ORDER BY seq))
+SELECT state, city, population, nullif(seq, -1) AS from_seq, ms AS from_ms, to_seq, to_ms FROM t WHERE there
+"""
+
+
+def population_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods of validity of every city's population, from the snapshot through all changes."""
+    return history(snapshot(spark, data_dir), changes(spark, data_dir), KEY, ["population"])
