@@ -24,7 +24,7 @@ LOOSE = {
     "allowNumericLeadingZeros": "true", "allowBackslashEscapingAnyCharacter": "true",
 }
 #: Kinds of JSON values that fit a column.
-FITTING = {"bigint": r"BIGINT", "double": r"BIGINT|DOUBLE|DECIMAL\\(.*", "string": r"STRING"}
+FITTING = {"bigint": "BIGINT", "double": "BIGINT|DOUBLE|DECIMAL.*", "string": "STRING"}
 
 
 @dataclass(frozen=True)
