@@ -6,10 +6,10 @@ into a buffer), ``merge`` (combine buffers) and ``finish`` (buffer to
 result). :func:`grouped` runs it in two phases so that no task ever holds a
 whole group:
 
-1. ``mapInPandas`` folds each Arrow batch into one buffer row per group
-   (vectorised with pandas) and merges the buffers of its whole partition,
+1. ``mapInArrow`` folds each batch into one buffer row per group (vectorised
+   with numpy) and merges the buffers of its whole partition,
    so each task emits one buffer row per group.
-2. The buffers are grouped by key and merged with ``applyInPandas``; a group
+2. The buffers are grouped by key and merged with ``applyInArrow``; a group
    there holds at most one buffer row per input partition, never the raw rows.
 
 :func:`register_sql_mean` registers the same kind of average for SQL as a
@@ -19,14 +19,16 @@ it suits small groups; large or skewed groups belong in :func:`grouped`.
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 
 @dataclass(frozen=True)
@@ -36,23 +38,21 @@ class Aggregator:
     name: str
     buffer: list[tuple[str, str]]
     zero: Callable[[], dict]
-    reduce: Callable[[pd.Series], dict]
-    merge: Callable[[pd.DataFrame], dict]
+    reduce: Callable[[np.ndarray], dict]
+    merge: Callable[[dict[str, np.ndarray]], dict]
     finish: Callable[[dict], float | None]
     result_type: str = "double"
 
 
-def _mean_reduce(values: pd.Series) -> dict:
-    v = values.dropna()
-    return {"sum": float(v.sum()), "count": int(v.count())}
+def _mean_reduce(values: np.ndarray) -> dict:
+    return {"sum": float(values.sum()), "count": len(values)}
 
 
-def _truncated_reduce(values: pd.Series) -> dict:
-    v = values.dropna()
-    return {"sum": float(v.apply(math.trunc).sum()) if len(v) else 0.0, "count": int(v.count())}
+def _truncated_reduce(values: np.ndarray) -> dict:
+    return _mean_reduce(np.trunc(values))
 
 
-def _mean_merge(bufs: pd.DataFrame) -> dict:
+def _mean_merge(bufs: dict[str, np.ndarray]) -> dict:
     return {"sum": float(bufs["sum"].sum()), "count": int(bufs["count"].sum())}
 
 
@@ -75,16 +75,6 @@ TRUNCATED_MEAN = Aggregator(
 )
 
 
-def _key_fields(df: DataFrame, keys: list[str]) -> list[T.StructField]:
-    return [df.schema[k] for k in keys]
-
-
-def _restore_keys(pdf: pd.DataFrame, keys: list[str]) -> pd.DataFrame:
-    for k in keys:
-        pdf[k] = pdf[k].astype(object).where(pdf[k].notna(), None)
-    return pdf
-
-
 def grouped(df: DataFrame, keys: list[str], column: str, agg: Aggregator, name: str) -> DataFrame:
     """Apply ``agg`` to ``column`` per ``keys`` in partial and final phases."""
     return grouped_many(df, keys, [(column, agg, name)])
@@ -94,66 +84,47 @@ def grouped_many(df: DataFrame, keys: list[str], aggs: list[tuple[str, Aggregato
     """Apply several aggregators (``(column, aggregator, result name)``) per
     ``keys`` in one partial pass and one merge, so the input is scanned and
     shuffled once however many aggregates are computed."""
-    key_fields = _key_fields(df, keys)
-    buf_fields = [T.StructField(f"{name}__{b}", T._parse_datatype_string(t))
-                  for _, agg, name in aggs for b, t in agg.buffer]
-    buf_schema = T.StructType(key_fields + buf_fields)
-    columns = list(dict.fromkeys(c for c, _, _ in aggs))
-    src = df.select(*keys, *columns)
-
-    def reduce_all(part: pd.DataFrame) -> dict:
-        row = {}
-        for col, agg, name in aggs:
-            for b, v in agg.reduce(part[col]).items():
-                row[f"{name}__{b}"] = v
-        return row
-
-    def merge_all(bufs: pd.DataFrame) -> dict:
-        row = {}
-        for _, agg, name in aggs:
-            part = bufs[[f"{name}__{b}" for b, _ in agg.buffer]]
-            part.columns = [b for b, _ in agg.buffer]
-            for b, v in agg.merge(part).items():
-                row[f"{name}__{b}"] = v
-        return row
-
-    def partial(batches):
-        # Fold each Arrow batch per key, then merge the buffers of the whole
-        # partition, so a key leaves a task as a single buffer row.
-        rows = []
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            if keys:
-                for key, part in pdf.groupby(keys, dropna=False, sort=False):
-                    key = key if isinstance(key, tuple) else (key,)
-                    rows.append({**dict(zip(keys, key)), **reduce_all(part)})
-            else:
-                rows.append(reduce_all(pdf))
-        if not rows:
-            return
-        bufs = pd.DataFrame(rows, columns=buf_schema.fieldNames())
-        if keys:
-            merged = [{**dict(zip(keys, key if isinstance(key, tuple) else (key,))), **merge_all(part)}
-                      for key, part in bufs.groupby(keys, dropna=False, sort=False)]
-        else:
-            merged = [merge_all(bufs)]
-        yield _restore_keys(pd.DataFrame(merged, columns=buf_schema.fieldNames()), keys)
-
-    partials = src.mapInPandas(partial, buf_schema)
+    key_fields = [df.schema[k] for k in keys]
+    buf_schema = T.StructType(key_fields + [T.StructField(f"{name}__{b}", T._parse_datatype_string(t))
+                                            for _, agg, name in aggs for b, t in agg.buffer])
     out_schema = T.StructType(key_fields + [T.StructField(name, T._parse_datatype_string(agg.result_type))
                                             for _, agg, name in aggs])
+    src = df.select(*keys, *dict.fromkeys(c for c, _, _ in aggs))
 
-    def final(pdf: pd.DataFrame) -> pd.DataFrame:
-        row = {k: pdf[k].iloc[0] for k in keys}
-        for _, agg, name in aggs:
-            bufs = pdf[[f"{name}__{b}" for b, _ in agg.buffer]]
-            bufs.columns = [b for b, _ in agg.buffer]
-            row[name] = agg.finish(agg.merge(bufs) if len(bufs) else agg.zero())
-        return _restore_keys(pd.DataFrame([row], columns=out_schema.fieldNames()), keys)
+    def groups(table: pa.Table) -> Iterator[tuple[dict, pa.Table]]:
+        """The rows of each key; nulls are one key."""
+        if not keys:
+            yield {}, table
+            return
+        places = table.select(keys).append_column("_at", pa.array(range(len(table)))).group_by(keys).aggregate([("_at", "list")])
+        for row in places.to_pylist():
+            yield {k: row[k] for k in keys}, table.take(row["_at_list"])
+
+    def merged(table: pa.Table) -> dict[str, dict]:
+        return {name: agg.merge({b: table[f"{name}__{b}"].to_numpy() for b, _ in agg.buffer}) for _, agg, name in aggs}
+
+    def flat(key: dict, bufs: dict[str, dict]) -> dict:
+        return key | {f"{name}__{b}": v for name, buf in bufs.items() for b, v in buf.items()}
+
+    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Fold each Arrow batch per key, then merge the buffers of the whole
+        # partition, so a key leaves a task as a single buffer row. Nulls are
+        # dropped here, where they still differ from NaN.
+        rows, schema = [], to_arrow_schema(buf_schema)
+        for batch in batches:
+            for key, part in groups(pa.Table.from_batches([batch])):
+                rows.append(flat(key, {name: agg.reduce(part[col].drop_null().to_numpy()) for col, agg, name in aggs}))
+        if rows:
+            bufs = pa.Table.from_pylist(rows, schema)
+            yield from pa.Table.from_pylist([flat(key, merged(part)) for key, part in groups(bufs)], schema).to_batches()
+
+    def final(table: pa.Table) -> pa.Table:
+        key = {k: table[k][0].as_py() for k in keys}
+        bufs = merged(table)
+        return pa.Table.from_pylist([key | {name: agg.finish(bufs[name]) for _, agg, name in aggs}], to_arrow_schema(out_schema))
 
     # A merge group holds one buffer row per input partition, not the raw rows.
-    return partials.groupBy(*keys).applyInPandas(final, out_schema)
+    return src.mapInArrow(partial, buf_schema).groupBy(*keys).applyInArrow(final, out_schema)
 
 
 def register_sql_mean(spark: SparkSession, name: str = "truncated_mean", truncate: bool = True) -> None:
@@ -166,7 +137,7 @@ def register_sql_mean(spark: SparkSession, name: str = "truncated_mean", truncat
     def mean_udf(values: pd.Series) -> float | None:
         v = values.dropna()
         if truncate:
-            v = v.apply(math.trunc)
+            v = np.trunc(v)
         return None if len(v) == 0 else float(v.sum()) / len(v)
 
     spark.udf.register(name, mean_udf)

@@ -488,7 +488,7 @@ def _late_input(spark: SparkSession, data_dir: str) -> tuple[DataFrame, tuple[in
     stats = running.columns_stats(clicks(spark, data_dir, "seq", "event_ms"), ["seq", "event_ms"])
     lo, hi, n = stats["seq"]
     bucket = running.span_bucket("seq", lo, hi, n, running.rows_per_bucket(df, n, spread=True))
-    return materialize(_tagged(materialize(once_per(df, "seq")), bucket)), stats["event_ms"]
+    return materialize(_tagged(once_per(df, "seq"), bucket)), stats["event_ms"]
 
 
 URL_COUNT_LATE_DATA_SQL = """

@@ -313,7 +313,8 @@ def alert_firing_with_hold(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Each (rule version, series) is evaluated at its own samples in time
     order. Consecutive breaching samples form a streak, ended by a sample
-    that matches the rule but does not breach. A streak fires at its first
+    that matches the rule but does not breach, or by a silence longer than the
+    look-back time. A streak fires at its first
     sample at least ``for_seconds`` after the streak began (at once when the
     hold is 0). Streaks are found with a running count of non-breaching
     samples, computed in time slices so one busy series is not one task.
@@ -322,8 +323,10 @@ def alert_firing_with_hold(spark: SparkSession, data_dir: str) -> DataFrame:
         "rule_id", "rule_name", "severity", "for_seconds", "ts", "value",
         M.series_key().alias("_k"), F.unix_micros("ts").alias("_us"), F.col("breach").alias("_breach")).distinct()
     bucket = running.order_bucket(evals, "_us")
+    evals = running.running(evals, ["rule_id", "_k"], ["_us"], bucket, [running.highest("_last", F.col("_us"), inclusive=False)])
+    silent = F.coalesce(F.col("_us") - F.col("_last") > int(M.DEFAULT_LOOKBACK.total_seconds() * 1e6), F.lit(False))
     streaks = running.running(evals, ["rule_id", "_k"], ["_us"], bucket,
-                              [running.count("_streak", F.when(~F.col("_breach"), F.lit(1)))])
+                              [running.count("_streak", F.when(~F.col("_breach") | silent, F.lit(1)))])
     hits = streaks.where(F.col("_breach"))
     starts = hits.groupBy("rule_id", "_k", "_streak").agg(
         F.min("ts").alias("active_since"), F.max("ts").alias("last_breach"), F.count(F.lit(1)).alias("samples"))

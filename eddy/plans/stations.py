@@ -7,11 +7,14 @@ partially aggregated group-by or a running aggregate split into slices.
 
 from __future__ import annotations
 
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from eddy.operators import running
 from eddy.operators.windows import assign_tumbling
+from eddy.session import fresh_dir, local_path, make_folder
 from eddy.sources.tables import load, once_per
 
 FLOW = "station_flow"
@@ -154,33 +157,48 @@ def station_flow_wide_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return wide_cells(df, F.col("station"), "cf", {"station": F.col("station"), "flow": F.col("flow")}, "seq")
 
 
-def rich_flatmap(df: DataFrame, parallelism: int, key: str) -> DataFrame:
+class TaskJournal:
+    """Notes in a shared folder how many rows a task handled. The file is opened before
+    the task's first row and closed after its last one, also if the task fails."""
+
+    def __init__(self, folder: str):
+        self.folder = folder
+
+    def __enter__(self) -> TaskJournal:
+        from pyarrow import fs
+
+        context = TaskContext.get()
+        self.subtask, self.rows = context.partitionId(), 0
+        files, base = fs.FileSystem.from_uri(self.folder)
+        self.file = files.open_output_stream(f"{base}/task-{self.subtask}-{context.attemptNumber()}.csv")
+        return self
+
+    def __exit__(self, kind, error, trace) -> None:
+        self.file.write(f"{self.subtask},{self.rows},{'failed' if kind else 'done'}\n".encode())
+        self.file.close()
+
+
+def rich_flatmap(df: DataFrame, parallelism: int, key: str, journal: str) -> DataFrame:
     """Flat-map with per-task set-up and clean-up that tags rows with their task.
 
-    Rows are hash-partitioned into ``parallelism`` tasks by ``key``. Each task
-    opens its context once (its index), emits each row with that index, and
-    closes it after its last batch.
+    Rows are hash-partitioned into ``parallelism`` tasks by ``key``. Each task opens
+    its :class:`TaskJournal` in the folder ``journal``, emits each row with the task's
+    index, and closes the journal.
     """
-    from pyspark import TaskContext
-    from pyspark.sql.types import IntegerType, StructField, StructType
-
     schema = StructType(list(df.schema.fields) + [StructField("subtask", IntegerType(), False)])
 
     def per_task(batches):
-        ctx = TaskContext.get()
-        subtask = ctx.partitionId() if ctx is not None else 0
-        emitted = 0
-        for pdf in batches:
-            pdf = pdf.assign(subtask=subtask)
-            emitted += len(pdf)
-            yield pdf
-        # Clean-up: nothing is held between batches beyond the counter.
-        del emitted
+        with TaskJournal(journal) as task:
+            for pdf in batches:
+                task.rows += len(pdf)
+                yield pdf.assign(subtask=task.subtask)
 
     return df.repartition(parallelism, key).mapInPandas(per_task, schema)
 
 
-def rich_flatmap_subtask(spark: SparkSession, data_dir: str, parallelism: int = 4) -> DataFrame:
+def rich_flatmap_subtask(spark: SparkSession, data_dir: str, parallelism: int = 4, journal: str | None = None) -> DataFrame:
     """Each station reading with the index of the parallel task that handled it."""
     df = _unique(spark, data_dir, "station", "flow", "obs_ms")
-    return rich_flatmap(df, parallelism, "seq").select("subtask", "seq", "station", "flow", "obs_ms")
+    journal = local_path(journal or fresh_dir(spark, "task-journal"))
+    make_folder(spark, journal)
+    return rich_flatmap(df, parallelism, "seq", journal).select("subtask", "seq", "station", "flow", "obs_ms")

@@ -67,6 +67,12 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return _join(root, f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder, through the file system that its path names."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(folder)
+
+
 def _join(root: str, name: str) -> str:
     if "://" in root:
         return root.rstrip("/") + "/" + name

@@ -78,9 +78,9 @@ def log_lines(df: DataFrame) -> DataFrame:
     """Application log records as ``(partition, offset, host, level, line)``.
 
     The body is decoded as UTF-8 (invalid bytes become U+FFFD) and trimmed of
-    surrounding white space; ``level`` is the second space-separated field.
+    surrounding spaces, tabs and line breaks; ``level`` is the second space-separated field.
     """
-    line = strip_space(utf8("value"))
+    line = F.regexp_replace(utf8("value"), r"^[ \t\r\n]+|[ \t\r\n]+$", "")
     return df.select(
         "partition", "offset", "timestamp", header("host").alias("host"), line.alias("line"),
     ).withColumn("level", F.try_element_at(F.split(F.col("line"), " "), F.lit(2)))
