@@ -260,7 +260,7 @@ def rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "alert_rules")
 
 
-def rule_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+def match_rules(s: DataFrame, r: DataFrame) -> DataFrame:
     """Every (sample, rule version) pair where the version applies to the
     sample: same metric, every matcher label present with an equal value,
     and the sample time inside the version's validity range.
@@ -269,8 +269,7 @@ def rule_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     its size statistics); matchers and validity are checked per pair. Repeated
     samples stay: callers drop them once the rules have left few rows.
     """
-    s = samples(spark, data_dir)
-    r = rules(spark, data_dir).withColumnRenamed("metric", "_rm")
+    r = r.withColumnRenamed("metric", "_rm")
     valid = (F.col("valid_from") <= s["ts"]) & (F.col("valid_to").isNull() | (s["ts"] < F.col("valid_to")))
     pairs = s.join(r, (s["metric"] == F.col("_rm")) & valid)
     labels_ok = F.forall(
@@ -281,6 +280,11 @@ def rule_matches(spark: SparkSession, data_dir: str) -> DataFrame:
         "breach", M.comparator(F.col("value"), F.col("comparator"), F.col("threshold")))
 
 
+def rule_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored samples with the rule versions that apply to them."""
+    return match_rules(samples(spark, data_dir), rules(spark, data_dir))
+
+
 def breaches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Samples that breach a rule version valid at their time."""
     hits = rule_matches(spark, data_dir).where(F.col("breach")).select(
@@ -307,7 +311,7 @@ def rule_hits_per_instance(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("breaches"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
 
 
-def alert_firing_with_hold(spark: SparkSession, data_dir: str) -> DataFrame:
+def firing_alerts(matches: DataFrame) -> DataFrame:
     """Firing alerts: a rule version's breach of one series fires once the
     breach has held for the rule's ``for_seconds``.
 
@@ -319,7 +323,7 @@ def alert_firing_with_hold(spark: SparkSession, data_dir: str) -> DataFrame:
     hold is 0). Streaks are found with a running count of non-breaching
     samples, computed in time slices so one busy series is not one task.
     """
-    evals = rule_matches(spark, data_dir).select(
+    evals = matches.select(
         "rule_id", "rule_name", "severity", "for_seconds", "ts", "value",
         M.series_key().alias("_k"), F.unix_micros("ts").alias("_us"), F.col("breach").alias("_breach")).distinct()
     bucket = running.order_bucket(evals, "_us")
@@ -338,6 +342,30 @@ def alert_firing_with_hold(spark: SparkSession, data_dir: str) -> DataFrame:
         "last_breach", "samples")
 
 
+def alert_firing_with_hold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alerts that the stored samples raise."""
+    return firing_alerts(rule_matches(spark, data_dir))
+
+
+def incidents(alerts: DataFrame) -> DataFrame:
+    """Alerts of one instance that overlap in time, from ``fired_at`` to
+    ``last_breach``, as one incident with the number of its alerts and their rules.
+
+    An incident begins with an alert that fires after all earlier ones have ended:
+    a running maximum per instance, in order of firing.
+    """
+    rows = alerts.select(
+        M.label("instance").alias("instance"), "fired_at", "last_breach", "rule_name",
+        F.unix_micros("fired_at").alias("_us"), F.struct("rule_id", M.series_key(), "active_since").alias("_tie"))
+    order, bucket = ["_us", "_tie"], running.order_bucket(rows, "_us")
+    rows = running.running(rows, ["instance"], order, bucket, [running.highest("_ended", F.col("last_breach"), inclusive=False)])
+    first = F.col("_ended").isNull() | (F.col("fired_at") > F.col("_ended"))
+    rows = running.running(rows, ["instance"], order, bucket, [running.count("_incident", F.when(first, F.lit(1)))])
+    return rows.groupBy("instance", "_incident").agg(
+        F.min("fired_at").alias("started"), F.max("last_breach").alias("ended"), F.count(F.lit(1)).alias("alerts"),
+        F.sort_array(F.collect_set("rule_name")).alias("rules")).drop("_incident")
+
+
 SERVICE_HEALTH_HOURLY_SQL = """
 WITH s AS (SELECT metric, labels, ts, max(value) AS value FROM metric_samples
            WHERE metric IN ('http_requests_total', 'up') AND isfinite(value) GROUP BY ALL),

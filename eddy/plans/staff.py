@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eddy.operators.hierarchy import roll_up
 from eddy.operators.relational import full_outer_via_lookup, not_in, positions
 from eddy.operators.udaf import MEAN, TRUNCATED_MEAN, grouped_many
 from eddy.sources.tables import load, once_per
@@ -331,3 +332,23 @@ def custom_average_salary(spark: SparkSession, data_dir: str) -> DataFrame:
     one over the doubles and one over salaries truncated to whole numbers."""
     s = employees(spark, data_dir, "deptno", "sal")
     return grouped_many(s, ["deptno"], [("sal", MEAN, "avg_typed"), ("sal", TRUNCATED_MEAN, "avg_truncated")])
+
+
+TEAM_PAYROLL_ROLLUP_SQL = """
+WITH RECURSIVE s AS (SELECT DISTINCT empno, mgr, CASE WHEN isfinite(sal) THEN sal ELSE 0 END AS sal FROM staff),
+e AS (SELECT a.empno, b.empno AS boss FROM s a JOIN s b ON a.mgr = b.empno),
+chain AS (SELECT empno, boss FROM e UNION SELECT c.empno, e.boss FROM chain c JOIN e ON c.boss = e.empno),
+circle AS (SELECT empno FROM chain WHERE empno = boss),
+level AS (SELECT empno, count(*) AS n, bool_or(boss IN (FROM circle)) AS endless FROM chain GROUP BY empno),
+team AS (SELECT c.boss, count(*) AS n, sum(s.sal) AS pay FROM chain c JOIN s ON s.empno = c.empno WHERE c.boss <> c.empno GROUP BY c.boss)
+SELECT s.empno, CASE WHEN NOT coalesce(l.endless, false) THEN coalesce(l.n, 0) END::INT AS level, coalesce(t.n, 0) AS team_staff, coalesce(t.pay, 0) AS team_payroll
+FROM s LEFT JOIN level l ON l.empno = s.empno LEFT JOIN team t ON t.boss = s.empno
+"""
+
+
+def team_payroll_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Everyone's team over all levels below them: its size and its salaries."""
+    s = employees(spark, data_dir, "empno", "mgr", "sal")
+    finite = F.when(~F.isnan("sal") & (F.abs("sal") < float("inf")), F.col("sal"))
+    return roll_up(s.withColumn("sal", finite), "empno", "mgr", "sal").select(
+        "empno", "level", F.col("size").alias("team_staff"), F.col("total").alias("team_payroll"))

@@ -166,3 +166,36 @@ def sensor_line_parse(spark: SparkSession, data_dir: str, quarantine_dir: str |
     bad = parsed.where(F.col("reason").isNotNull()).select("partition", "offset", "line", "reason")
     bad.write.mode("errorifexists").parquet(quarantine_dir or fresh_dir(spark, "sensor-line-quarantine"))
     return parsed.where(F.col("reason").isNull()).select("partition", "offset", "sensor_id", "ts", "temperature")
+
+
+ENDPOINT_LATENCY_REPORT_SQL = r"""
+WITH l AS (SELECT DISTINCT ON (topic, partition, "offset") string_split(regexp_replace(decode(value, 'replace'), '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g'), ' ') AS f
+           FROM topic_records WHERE topic = 'app-logs'),
+r AS (SELECT f[3] AS service, f[-2][6:] AS path, f[2] = 'ERROR' AS failed, regexp_extract(f[-1], '^ms=([0-9]{1,9})$', 1)::BIGINT AS ms
+      FROM l WHERE len(f) >= 6 AND f[-2] LIKE 'path=_%' AND regexp_full_match(f[-1], 'ms=[0-9]{1,9}'))
+SELECT service, path, count(*) AS requests, count(*) FILTER (failed) AS errors, quantile_disc(ms, 0.5) AS median_ms, quantile_disc(ms, 0.95) AS p95_ms
+FROM r GROUP BY ALL
+"""
+
+
+def endpoint_latency_report(spark: SparkSession, data_dir: str, aside: str | None = None) -> DataFrame:
+    """Requests, errors and exact response times of every service and path.
+
+    Lines that do not end in a path and a time are written to the folder ``aside``
+    with their partition and offset. Times are counted per value before the
+    percentiles are read off a running count, so a busy path is no single group.
+    """
+    f = F.split("line", " ", -1)
+    path, time = F.try_element_at(f, F.lit(-2)), F.try_element_at(f, F.lit(-1))
+    good = (F.size(f) >= 6) & path.startswith("path=") & (F.length(path) > 5) & time.rlike(r"\Ams=[0-9]{1,9}\z")
+    lines = materialize(log_body_ingest(spark, data_dir).withColumn("_good", F.coalesce(good, F.lit(False))))
+    lines.where(~F.col("_good")).select("partition", "offset", "line").write.parquet(aside or fresh_dir(spark, "odd-log-lines"))
+    endpoint = ["service", "path"]
+    counts = lines.where("_good").groupBy(
+        F.get(f, F.lit(2)).alias("service"), F.substring(path, 6, 2**31 - 1).alias("path"), F.substring(time, 4, 9).cast("bigint").alias("ms"),
+    ).agg(F.count(F.lit(1)).alias("n"), F.count_if(F.get(f, F.lit(1)) == "ERROR").alias("errors"))
+    counts = materialize(counts)
+    totals = counts.groupBy(*endpoint).agg(F.sum("n").alias("requests"), F.sum("errors").alias("errors"))
+    upto = running.running(counts.drop("errors"), endpoint, ["ms"], running.order_bucket(counts, "ms"), [running.total("upto", F.col("n"))])
+    least = lambda percent: F.min(F.when(100 * F.col("upto") >= percent * F.col("requests"), F.col("ms")))
+    return upto.join(totals, endpoint).groupBy(*endpoint, "requests", "errors").agg(least(50).alias("median_ms"), least(95).alias("p95_ms"))
