@@ -61,7 +61,12 @@ class Items:
         self.items = [(i, p, int(len(p) * error_rate)) for i, t in items if (p := plain(t).strip())]
         pieces: dict[str, list[tuple[int, int]]] = {}
         for k, (_, text, errors) in enumerate(self.items):
-            cuts = [len(text) * j // (errors + 1) for j in range(errors + 2)]
+            # Pieces get equal shares of the letters: one of spaces alone would occur
+            # everywhere in a long run of them.
+            letters = [i for i, c in enumerate(text) if c != " "]
+            if len(letters) <= errors:
+                letters = range(len(text))
+            cuts = [0, *[letters[len(letters) * j // (errors + 1)] for j in range(1, errors + 1)], len(text)]
             for a, b in zip(cuts, cuts[1:]):
                 pieces.setdefault(text[a:b], []).append((k, a))
         self.automaton = ahocorasick.Automaton()

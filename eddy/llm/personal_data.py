@@ -47,25 +47,55 @@ ORDINARY = "^(?:" + "|".join([
     r"1[0-9]{9}(?:[0-9]{3})?",  # seconds or milliseconds since 1970
     r"[^@]*+@[^.]*+",  # no domain
 ]) + ")$"
-SPAN = "array<struct<start:int,end:int,found:string>>"
+#: A span with the characters before and after it, so that judging it does not read the text again.
+SPAN = "array<struct<start:int,end:int,found:string,before:string,after:string>>"
+CONTEXT = 24
+#: Fewest matches that are located together; see :func:`spans`.
+CHUNK = 64
+
+
+def _once(value: Column, use) -> Column:
+    """``use(value)`` with the value computed once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
 
 
 def spans(text: Column, pattern: str, needs: str = "") -> Column:
-    """Leftmost matches that do not overlap, with start and end in code points."""
-    pairs = F.zip_with(
-        F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
-        lambda gap, found: F.struct(F.length(gap).alias("gap"), found.alias("found")),
-    )
+    """Leftmost matches that do not overlap, with start and end in code points.
+
+    An array grows by being copied, so a text with n matches has them located in
+    chunks of about the square root of n, which are then moved to their places.
+    """
+    parts = F.struct(F.split(text, pattern, -1).alias("gaps"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("matches"))
+    around = _once(parts, lambda p: F.arrays_zip(
+        p["gaps"].alias("gap"), p["matches"].alias("found"), F.concat(F.array(F.lit("")), p["matches"]).alias("last"),
+        F.slice(p["gaps"], F.lit(2), F.size(p["gaps"])).alias("next"),
+    ))
+    pairs = F.transform(around, lambda x: F.struct(
+        F.length(x["gap"]).alias("gap"), x["found"].alias("found"),
+        F.right(F.concat(x["last"], x["gap"]), F.lit(CONTEXT)).alias("before"), F.left(x["next"], F.lit(1)).alias("after"),
+    ))
     start = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("out"))
 
     def step(done: Column, x: Column) -> Column:
         begin = done["at"] + x["gap"]
         end = begin + F.coalesce(F.length(x["found"]), F.lit(0))
-        span = F.struct(begin.alias("start"), end.alias("end"), x["found"].alias("found"))
+        span = F.struct(begin.alias("start"), end.alias("end"), x["found"].alias("found"), x["before"].alias("before"), x["after"].alias("after"))
         return F.struct(end.alias("at"), F.concat(done["out"], F.array(span)).alias("out"))
 
+    def chunks(pairs: Column) -> Column:
+        size = F.greatest(F.lit(CHUNK), F.ceil(F.sqrt(F.size(pairs))).cast("int"))
+        return F.transform(F.sequence(F.lit(1), F.size(pairs), size), lambda i: F.aggregate(F.slice(pairs, i, size), start, step))
+
+    def place(done: Column, chunk: Column) -> Column:
+        moved = F.transform(chunk["out"], lambda s: F.struct(
+            (s["start"] + done["at"]).alias("start"), (s["end"] + done["at"]).alias("end"),
+            s["found"].alias("found"), s["before"].alias("before"), s["after"].alias("after")))
+        return F.struct((done["at"] + chunk["at"]).alias("at"), F.concat(done["parts"], F.array(moved)).alias("parts"))
+
+    first = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("parts"))
+    found = F.flatten(F.aggregate(_once(pairs, chunks), first, place, lambda done: done["parts"]))
     # What follows the last match comes as a pair without a match.
-    found = F.filter(F.aggregate(pairs, start, step, lambda done: done["out"]), lambda s: s["found"].isNotNull())
+    found = F.filter(found, lambda s: s["found"].isNotNull())
     possible = text.contains(needs) if needs else text.rlike("[0-9]")
     return F.when(possible, found).otherwise(F.array().cast(SPAN))
 
@@ -94,23 +124,38 @@ def _valid(kind: str, found: Column) -> Column:
     return F.lit(True)
 
 
-def _touches(span: Column, others: Column) -> Column:
-    return F.exists(others, lambda o: (o["start"] < span["end"]) & (span["start"] < o["end"]))
+def _blocks(spans: Column) -> Column:
+    """Spans in order, in about as many blocks as each holds, so that looking for those
+    at a place takes two short searches instead of a long one."""
+
+    def cut(ordered: Column) -> Column:
+        size = F.greatest(F.lit(8), F.ceil(F.sqrt(F.size(ordered))).cast("int"))
+        block = lambda i: _once(F.slice(ordered, i, size), lambda b: F.struct(
+            F.get(b, F.lit(0))["start"].alias("start"), F.array_max(F.transform(b, lambda s: s["end"])).alias("end"), b.alias("spans")))
+        return F.transform(F.sequence(F.lit(1), F.greatest(F.size(ordered), F.lit(1)), size), block)
+
+    return _once(F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s.alias("span")))), cut)
+
 
+def _touches(span: Column, blocks: Column, also=lambda other: F.lit(True)) -> Column:
+    """Whether a span of ``blocks`` for which ``also`` holds overlaps ``span``."""
+    overlaps = lambda o: (o["start"] < span["end"]) & (span["start"] < o["end"])
+    return F.coalesce(F.exists(blocks, lambda b: overlaps(b) & F.exists(b["spans"], lambda o: overlaps(o) & also(o["span"]))), F.lit(False))
 
-def _in_word(text: Column, span: Column) -> Column:
+
+def _in_word(span: Column) -> Column:
     """Whether a number is a piece of a longer name, such as a hexadecimal digest."""
-    around = F.concat(F.when(span["start"] > 0, F.substring(text, span["start"], F.lit(1))).otherwise(""), F.substring(text, span["end"] + 1, F.lit(1)))
+    around = F.concat(F.right(span["before"], F.lit(1)), F.coalesce(span["after"], F.lit("")))
     return ~span["found"].contains("@") & around.rlike("[A-Za-z_]")
 
 
-def _ordinary(text: Column, span: Column) -> Column:
+def _ordinary(span: Column) -> Column:
     """Whether the form of a candidate shows that it is no personal data."""
     digits = _digits(span["found"])
     size = F.length(digits)
     wrong_size = ~span["found"].contains("@") & ((size < 7) | (size > 19))
     return wrong_size | F.when(size.between(13, 19), ~_luhn(digits) & ~span["found"].contains("@")).otherwise(F.lit(False)) | (
-        span["found"].rlike(ORDINARY) | _in_word(text, span)
+        span["found"].rlike(ORDINARY) | _in_word(span)
     )
 
 
@@ -118,15 +163,14 @@ def _examples(span: Column) -> Column:
     """A confirmed candidate and, if it is an international phone number, the same
     as people write it at home."""
     at_home = F.regexp_replace(span["found"], r"^\+(?:[0-9]{1,3}[ ./-]+)?", "")
-    plain = F.struct(span["start"].alias("start"), span["end"].alias("end"), at_home.alias("found"))
+    plain = span.withField("found", at_home)
     return F.when(span["found"].startswith("+"), F.array(span, plain)).otherwise(F.array(span))
 
 
-def _features(text: Column, span: Column) -> list[Column]:
+def _features(span: Column) -> list[Column]:
     """Small whole numbers, so that equal candidates can be counted together."""
-    found, start = span["found"], span["start"]
+    found, before = span["found"], span["before"]
     count = lambda other: F.length(F.regexp_replace(found, other, ""))
-    before = F.substring(text, F.greatest(start - 23, F.lit(1)), F.least(start, F.lit(24)))
     return [
         F.least(F.length(_digits(found)), F.lit(20)),
         F.least(count(r"[^ ./()-]"), F.lit(8)),
@@ -136,7 +180,7 @@ def _features(text: Column, span: Column) -> list[Column]:
         found.contains("(").cast("int"),
         found.rlike(r"\.[A-Za-z]{2,}$").cast("int"),
         before.rlike(r"[0-9]\s*$").cast("int"),
-        _in_word(text, span).cast("int"),
+        _in_word(span).cast("int"),
         before.rlike(r"(?i)(?:tel|phone|call|fax|mail|contact|card|address)").cast("int"),
     ]
 
@@ -155,15 +199,15 @@ def learn(found: DataFrame, precision: float):
 
     The driver gets one row per distinct combination of features, whose number
     does not depend on the number of texts. One text in four calibrates."""
-    base = F.concat(*[F.col(f"_{k}") for k in KINDS])
+    base = _blocks(F.concat(*[F.col(f"_{k}") for k in KINDS]))
+    label = lambda s, base: F.when(_touches(s, base), 1).when(_ordinary(s), 0)
+    # Only the candidates leave a text, not copies of the text with each of them.
+    labelled = _once(base, lambda b: F.transform("_loose", lambda s: F.struct(s.alias("s"), label(s, b).alias("y"))))
+    labelled = F.filter(labelled, lambda c: c["y"].isNotNull())
     seen = found.where(F.size("_loose") > 0).select(
-        "_t", base.alias("_base"), (F.pmod(F.xxhash64("_t"), F.lit(4)) == 0).alias("held"), F.explode("_loose").alias("s")
-    )
-    label = F.when(_touches(F.col("s"), F.col("_base")), 1).when(_ordinary(F.col("_t"), F.col("s")), 0)
-    seen = seen.withColumn("y", label).where("y is not null").withColumn(
-        "s", F.explode(F.when(F.col("y") == 1, _examples(F.col("s"))).otherwise(F.array("s")))
-    )
-    features = _features(F.col("_t"), F.col("s"))
+        (F.pmod(F.xxhash64("_t"), F.lit(4)) == 0).alias("held"), F.explode(labelled).alias("c")
+    ).select("held", "c.y", F.explode(F.when(F.col("c.y") == 1, _examples(F.col("c.s"))).otherwise(F.array("c.s"))).alias("s"))
+    features = _features(F.col("s"))
     names = [f"f{i}" for i in range(len(features))]
     cells = (
         seen.select("held", "y", *[f.alias(n) for f, n in zip(features, names)])
@@ -199,15 +243,15 @@ def find_personal_data(docs: DataFrame, text: str = "text", precision: float = 0
     plain = lambda k: lambda s: F.struct(F.lit(k).alias("kind"), s["start"].alias("start"), s["end"].alias("end"))
     base = F.concat(*[F.transform(F.col(f"_{name}"), plain(k)) for k, name in enumerate(KINDS)])
     found = found.withColumn("base", base)
-    added = F.filter("_loose", lambda s: ~_touches(s, F.col("base")) & ~_ordinary(F.col("_t"), s))
+    added = _once(_blocks(F.col("base")), lambda base: F.filter("_loose", lambda s: ~_touches(s, base) & ~_ordinary(s)))
     found = found.withColumn("_free", F.when(F.size("_loose") > 0, added).otherwise(F.array().cast(SPAN)))
     judged = F.transform("_free", lambda s: F.struct(
-        log_odds(trees, _features(F.col("_t"), s)).alias("odds"), s["start"].alias("start"), s["end"].alias("end"), _kind(s["found"]).alias("kind")
+        log_odds(trees, _features(s)).alias("odds"), s["start"].alias("start"), s["end"].alias("end"), _kind(s["found"]).alias("kind")
     ))
     found = found.withColumn("_judged", F.filter(judged, lambda s: s["odds"] >= F.lit(least)))
     # Of candidates that overlap, the likeliest stays, then the longest, then the first.
     rank = lambda s: F.struct(s["odds"], s["end"] - s["start"], -s["start"])
-    best = F.filter("_judged", lambda s: ~F.exists("_judged", lambda o: (o["start"] < s["end"]) & (s["start"] < o["end"]) & (rank(o) > rank(s))))
+    best = _once(_blocks(F.col("_judged")), lambda all: F.filter("_judged", lambda s: ~_touches(s, all, lambda o: rank(o) > rank(s))))
     more = F.array_distinct(F.transform(best, lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"))))
     return found.withColumn("personal", F.array_sort(F.concat("base", more))).select(
         *[F.col(f"`{c}`") for c in docs.columns], "base", "personal"

@@ -1,4 +1,5 @@
 import random
+import time
 
 from eddy.llm.decontamination import best_end, find_items
 
@@ -39,3 +40,15 @@ def test_exact_and_edited_passages_are_found(spark):
         assert (first.start, first.end) == (11, 11 + len(item))
     assert find_items(docs, items.limit(0)).count() == 0
     assert find_items(docs.limit(0), items).count() == 0
+
+
+def test_indented_items_in_endless_spaces(spark):
+    """Pieces of white space alone would be found at every place of the text."""
+    item = "def area(a, b):" + "\n" + " " * 60 + "return a * b" + "\n" + " " * 60 + "# the sides"
+    docs = [(1, " " * 500_000 + item + "\n" * 500_000), (2, " " * 1_000_000), (3, item.replace("sides", "sizes"))]
+    start = time.monotonic()
+    found = find_items(
+        spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame([(5, item)], "item_id long, text string")
+    ).collect()
+    assert sorted((r.doc_id, r.distance) for r in found) == [(1, 0), (3, 1)]
+    assert time.monotonic() - start < 20

@@ -1,5 +1,6 @@
 import random
 import re
+import time
 
 from eddy.llm.personal_data import KINDS, find_personal_data, redact
 
@@ -81,3 +82,18 @@ def test_phone_numbers_without_country_code_are_added(spark):
 
 def test_kinds_are_in_order():
     assert KINDS == ["email", "ip", "card", "phone"]
+
+
+def test_long_lists_of_numbers_take_time_in_proportion(spark):
+    # Made-up contact data; the longer text has ten times the numbers of the shorter one.
+    rng = random.Random(7)
+    line = lambda: f"ring +1 555 {rng.randint(100, 999)} {rng.randint(1000, 9999)} or {rng.randint(10**7, 10**8)};"
+    took = []
+    for n in (2_000, 20_000):
+        docs = spark.createDataFrame([(1, " ".join(line() for _ in range(n)))], "doc_id long, text string")
+        find_personal_data(docs).collect()  # code generation is not part of the time
+        start = time.monotonic()
+        row = find_personal_data(docs).collect()[0]
+        took.append(time.monotonic() - start)
+        assert [tuple(s) for s in row.base] == _expected(row.text) and len(row.base) == n
+    assert took[1] < 20 * took[0]
