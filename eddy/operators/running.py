@@ -155,19 +155,46 @@ def span_bucket(column: str, lo: int | None, hi: int | None, rows: int, per_buck
     return F.floor((F.col(column) - F.lit(lo)) / F.lit(width)).cast("bigint")
 
 
+# Places at which the order is measured when it needs more than one slice.
+PIECES = 32
+
+
+def _row_bucket(values: DataFrame, column: str, lo: int, hi: int, rows: int, per_bucket: int) -> Column:
+    """A slice number that follows where the rows are: the order is cut at
+    approximate quantiles, and each piece into slices of equal width. A single
+    far-off value then stretches one piece, not all slices."""
+    count = min(MAX_BUCKETS, math.ceil(rows / max(1, per_bucket)))
+    pieces = min(PIECES, count)
+    quantiles = values.select(F.col(column).cast("double").alias(column)).approxQuantile(column, [i / pieces for i in range(1, pieces)], 0.2 / pieces)
+    edges = [lo, *sorted({int(q) for q in quantiles if lo < int(q) <= hi}), hi + 1]
+    each = math.ceil(count / pieces)
+
+    def piece(first: int, last: int) -> Column:
+        if first == last:
+            width = max(1, math.ceil((edges[first + 1] - edges[first]) / each))
+            return F.floor((F.col(column) - F.lit(edges[first])) / F.lit(width)).cast("bigint") + F.lit(first * each)
+        middle = (first + last + 1) // 2
+        return F.when(F.col(column) < F.lit(edges[middle]), piece(first, middle - 1)).otherwise(piece(middle, last))
+
+    return piece(0, len(edges) - 2)
+
+
 def order_bucket(df: DataFrame, order_col: str, per_bucket: int | None = None,
                  source: DataFrame | None = None, spread: bool = False) -> Column | None:
     """A bucket column that never decreases along ``order_col``, or None
     when one slice holds every row.
 
-    The width comes from the column's range and row count, read from
+    The slices hold about equally many rows; their edges are read from
     ``source`` when given (a cheap projection of the raw input holding the
     same values) and otherwise from ``df``. ``spread`` sizes the slices for
     a running aggregate without keys (see :func:`rows_per_bucket`).
     """
     stats_df = source if source is not None else df
     lo, hi, n = column_stats(stats_df, order_col)
-    return span_bucket(order_col, lo, hi, n, per_bucket or rows_per_bucket(df, n, spread))
+    per_bucket = per_bucket or rows_per_bucket(df, n, spread)
+    if lo is None or n <= per_bucket:
+        return None
+    return _row_bucket(stats_df, order_col, lo, hi, n, per_bucket)
 
 
 def _single_slice(df: DataFrame, keys: list[str], order: list[str], measures: list[Measure]) -> DataFrame:

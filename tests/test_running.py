@@ -71,3 +71,13 @@ def test_order_bucket_is_monotone(spark):
     b = running.order_bucket(df, "seq", per_bucket=100)
     vals = [r[0] for r in df.orderBy("seq").select(b).collect()]
     assert vals == sorted(vals) and len(set(vals)) == 10
+
+
+def test_slices_follow_the_rows_past_a_far_off_value(spark):
+    """One value a million times as far as all others leaves them in slices of about equal size."""
+    df = spark.range(5000).selectExpr("id AS seq", "if(id = 77, 10000000000, id) AS ms")
+    bucket = running.order_bucket(df, "ms", per_bucket=100)
+    sizes = [r["count"] for r in df.groupBy(bucket.alias("b")).count().collect()]
+    assert max(sizes) <= 400 and len(sizes) >= 25
+    ordered = df.orderBy("ms").select(bucket.alias("b")).collect()
+    assert all(a.b <= b.b for a, b in zip(ordered, ordered[1:]))
