@@ -146,4 +146,5 @@ SELECT state, city, population, nullif(seq, -1) AS from_seq, ms AS from_ms, to_s
 
 def population_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Periods of validity of every city's population, from the snapshot through all changes."""
-    return history(snapshot(spark, data_dir), changes(spark, data_dir), KEY, ["population"])
+    periods = history(snapshot(spark, data_dir), changes(spark, data_dir), KEY, ["population"])
+    return periods.withColumnsRenamed({"from_change_ms": "from_ms", "to_change_ms": "to_ms"})

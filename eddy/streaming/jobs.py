@@ -144,12 +144,9 @@ def counters(spark: SparkSession, work: str) -> DataFrame:
 
 def committed_offsets(spark: SparkSession, work: str) -> DataFrame:
     """Number of offsets admitted per topic partition up to the last batch."""
-    from eddy.streaming.state import batch_ids
-
-    ids = batch_ids(spark, _join(work, "offsets"))
-    if not ids:
+    seen = SeenGate(spark, _join(work, "offsets"), ["topic", "partition"], "offset").seen()
+    if seen is None:
         return spark.createDataFrame([], "topic string, partition int, records bigint")
-    seen = spark.read.parquet(_join(_join(work, "offsets"), f"batch={ids[-1]}"))
     return seen.groupBy("topic", "partition").agg(F.sum(F.bitmap_count("seen")).alias("records"))
 
 

@@ -127,3 +127,20 @@ def test_time_attributes(spark):
     df = spark.createDataFrame([(1_000, 2_500)], "e bigint, i bigint")
     row = df.select(*[c.alias(n) for n, c in time_attributes("e", "i").items()]).first()
     assert row.event_time.timestamp() == 1.0 and row.ingest_time.timestamp() == 2.5 and row.proc_time is not None
+
+
+def test_gate_merges_its_state_and_replays_any_batch(spark, monkeypatch):
+    monkeypatch.setattr(SeenGate, "MERGE_EVERY", 3)
+    gate = SeenGate(spark, fresh_dir(spark, "gate"), ["p"], "o")
+    batches = [[(i % 2, o) for o in range(i * 5, i * 5 + 8)] for i in range(8)] + [[(0, 1), (0, 36), (None, 1)]]
+    seen, admitted = set(), []
+    for i, rows in enumerate(batches):
+        df = spark.createDataFrame(rows, "p int, o bigint")
+        new = {r for r in rows if r not in seen or None in r}
+        for _ in range(2):  # the second time is a retry
+            assert {tuple(r) for r in gate.admit(df, i).collect()} == new
+        seen |= new
+        admitted.append(len(new))
+    assert sum(r.n for r in gate.seen().select(F.bitmap_count("seen").alias("n")).collect()) == len(seen)
+    merged = spark.read.parquet(f"{gate.root}/merged/batch=5").select(F.sum(F.bitmap_count("seen"))).first()[0]
+    assert merged == sum(admitted[:6])
