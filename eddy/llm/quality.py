@@ -167,8 +167,9 @@ def with_scores(docs: DataFrame, model: Model, output: str = "score", text: str
 
 
 def held_out(doc_id: str = "doc_id"):
-    """One document in five is never learnt from."""
-    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0
+    """One document in five is never learnt from. One without an id is not of these;
+    it has no label to learn from either."""
+    return (F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5).eqNullSafe(0)
 
 
 def quality_model(docs: DataFrame, labels: DataFrame) -> Model:

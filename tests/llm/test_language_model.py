@@ -69,7 +69,7 @@ def test_pairs_seen_once_count(spark):
 
 def test_small_filter_parts_give_the_same_scores(spark, sf_tiny, monkeypatch):
     monkeypatch.setattr(operator, "RANGE_KEYS", 5000)
-    docs = load(spark, sf_tiny, "documents", "doc_id", "text").limit(150).selectExpr("*", "doc_id % 10 > 0 as learnt").localCheckpoint()
+    docs = load(spark, sf_tiny, "documents", "doc_id", "text").limit(150).selectExpr("*", "doc_id % 10 > 0 as learnt").checkpoint()
     whole = {r.doc_id: r for r in score_texts(docs).collect()}
     parts = score_texts(docs, filter_bytes=1000).collect()
     assert len(parts) == len(whole) > 0

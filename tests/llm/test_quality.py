@@ -39,3 +39,4 @@ def test_missing_labels(spark, labelled):
 def test_fold_depends_on_the_id(spark):
     share = spark.range(10_000).agg(F.avg(held_out("id").cast("int"))).first()[0]
     assert abs(share - 0.2) < 0.02
+    assert spark.sql("SELECT CAST(NULL AS bigint) AS id").select(held_out("id")).first()[0] is False
