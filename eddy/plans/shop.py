@@ -1,4 +1,4 @@
-"""Reports of the shop's click warehouse: the purchase funnel and the daily mart."""
+"""Reports of the shop's click warehouse: the purchase funnel, the daily mart and the 'also viewed' list."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from eddy.functions.text import strip_space
 from eddy.operators import running
+from eddy.operators.sharing import most_shared
 from eddy.plans.clicks import clicks, sessions
 from eddy.session import fresh_dir
 from eddy.sources.tables import materialize, once_per
@@ -105,3 +106,23 @@ def user_day_mart(spark: SparkSession, data_dir: str, root: str | None = None) -
         # Bounds on the column itself reach the scan.
         mart.load(df.where((F.col("ingest_ms") >= start) & (F.col("ingest_ms") < start + 86_400_000)), load)
     return mart.read()
+
+
+PRODUCT_ALSO_VIEWED_SQL = """
+WITH v AS (SELECT DISTINCT trim(user_name, ' \t\n\r') AS u, split_part(substr(url, 11), '&', 1) AS p FROM clickstream
+           WHERE user_name IS NOT NULL AND starts_with(url, './prod?id=')),
+n AS (SELECT p, count(*) AS n FROM v WHERE p <> '' GROUP BY p),
+b AS (SELECT x.p AS p, y.p AS q, count(*) AS both_ FROM v x JOIN v y ON x.u = y.u AND x.p <> y.p WHERE x.p <> '' AND y.p <> '' GROUP BY ALL),
+s AS (SELECT b.p, q, both_, both_ / (n.n + o.n - both_) AS score FROM b JOIN n ON n.p = b.p JOIN n o ON o.p = b.q)
+SELECT p AS product, row_number() OVER (PARTITION BY p ORDER BY score DESC, q)::INT AS rank, q AS other, both_ AS "both", score
+FROM s QUALIFY rank <= 5
+"""
+
+
+def product_also_viewed(spark: SparkSession, data_dir: str, wide: int = 500) -> DataFrame:
+    """The five products that share most of their visitors with each product page."""
+    start = "./prod?id="
+    df = clicks(spark, data_dir, "user_name", "url").where(F.col("user_name").isNotNull() & F.col("url").startswith(start))
+    product = F.substring_index(F.expr(f"substring(url, {len(start) + 1})"), "&", 1)
+    views = df.select(F.btrim("user_name", F.lit(" \t\n\r")).alias("user"), product.alias("product")).where(F.col("product") != "")
+    return most_shared(views, "user", "product", 5, wide)
