@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from eddy.functions.text import double_text, strip_space, utf8, words
 from eddy.sources import jdbc
 from eddy.sources import topics as T
-from eddy.streaming.state import SeenGate, read_batches, write_batch
+from eddy.streaming.state import MergedBatches, SeenGate, read_batches, write_batch
 
 TOPIC_SCHEMA = (
     "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, "
@@ -87,6 +87,15 @@ def _join(root: str, name: str) -> str:
 # ------------------------------------------------------------------ word counts
 
 
+def _changed_counts(spark: SparkSession, work: str) -> MergedBatches:
+    # Running counts only grow, so a word's largest one is its current one.
+    return MergedBatches(spark, _join(work, "updates"), lambda df: df.groupBy("word").agg(F.max("count").alias("count")), "word string, count bigint")
+
+
+def _added_counts(spark: SparkSession, work: str) -> MergedBatches:
+    return MergedBatches(spark, _join(work, "deltas"), lambda df: df.groupBy("word").agg(F.sum("count").alias("count")), "word string, count bigint")
+
+
 def running_word_count(stream: DataFrame, work: str,
                        topics: list[str] | None = None) -> None:
     """Running count per word across all batches, in Spark's state store.
@@ -98,18 +107,12 @@ def running_word_count(stream: DataFrame, work: str,
     records = T.subscribe(stream, topics=topics or ["word-lines"])
     records = records.dropDuplicates(T.RECORD_ID)
     counts = records.select(F.explode(words(utf8("value"))).alias("word")).groupBy("word").count()
-    updates = _join(work, "updates")
-
-    def save(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, updates, batch_id)
-
-    run_to_end(counts.writeStream.outputMode("update").foreachBatch(save), _join(work, "checkpoint"))
+    run_to_end(counts.writeStream.outputMode("update").foreachBatch(_changed_counts(stream.sparkSession, work).add), _join(work, "checkpoint"))
 
 
 def latest_counts(spark: SparkSession, work: str) -> DataFrame:
-    """The current count of every word: its value in the latest batch that changed it."""
-    updates = read_batches(spark, _join(work, "updates"), "word string, count bigint")
-    return updates.groupBy("word").agg(F.max_by("count", "batch_id").alias("count"))
+    """The current count of every word."""
+    return _changed_counts(spark, work).read()
 
 
 def word_count_increments(stream: DataFrame, work: str, pattern: str | None = None,
@@ -123,13 +126,13 @@ def word_count_increments(stream: DataFrame, work: str, pattern: str | None = No
     spark = stream.sparkSession
     records = T.subscribe(stream, topics=topics, pattern=pattern)
     gate = SeenGate(spark, _join(work, "offsets"), ["topic", "partition"], "offset")
-    deltas = _join(work, "deltas")
+    deltas = _added_counts(spark, work)
 
     def add(batch: DataFrame, batch_id: int) -> None:
         fresh = gate.admit(batch, batch_id)
         try:
             delta = fresh.select(F.explode(words(utf8("value"))).alias("word")).groupBy("word").count()
-            write_batch(delta, deltas, batch_id)
+            deltas.add(delta, batch_id)
         finally:
             fresh.unpersist()
 
@@ -138,8 +141,7 @@ def word_count_increments(stream: DataFrame, work: str, pattern: str | None = No
 
 def counters(spark: SparkSession, work: str) -> DataFrame:
     """The counter table: the sum of every batch's delta per word."""
-    deltas = read_batches(spark, _join(work, "deltas"), "word string, count bigint")
-    return deltas.groupBy("word").agg(F.sum("count").alias("count"))
+    return _added_counts(spark, work).read()
 
 
 def committed_offsets(spark: SparkSession, work: str) -> DataFrame:
@@ -245,6 +247,11 @@ def sensor_sql_filter(stream: DataFrame, out: str, work: str, sensor: str = "sen
                _join(work, "checkpoint"))
 
 
+def _last_writes(spark: SparkSession, store: str) -> MergedBatches:
+    last = lambda df: df.groupBy("key").agg(F.max_by("value", "seq").alias("value"), F.max("seq").alias("seq"))
+    return MergedBatches(spark, store, last, "key string, value string, seq bigint")
+
+
 def key_value_writes(stream: DataFrame, store: str, work: str, key: Callable[[], F.Column],
                      value: Callable[[], F.Column], skip_null: str | None = None) -> None:
     """Set ``key`` to ``value`` for every row; the row with the largest
@@ -255,16 +262,16 @@ def key_value_writes(stream: DataFrame, store: str, work: str, key: Callable[[],
         rows = rows.where(F.col(skip_null).isNotNull())
     writes = rows.select(key().alias("key"), value().alias("value"), "seq")
 
+    table = _last_writes(stream.sparkSession, store)
+
     def save(batch: DataFrame, batch_id: int) -> None:
-        last = batch.groupBy("key").agg(F.max_by("value", "seq").alias("value"), F.max("seq").alias("seq"))
-        write_batch(last, store, batch_id)
+        table.add(table.merge(batch), batch_id)
 
     run_to_end(writes.writeStream.foreachBatch(save), _join(work, "checkpoint"))
 
 
 def key_value_store(spark: SparkSession, store: str) -> DataFrame:
-    writes = read_batches(spark, store, "key string, value string, seq bigint")
-    return writes.groupBy("key").agg(F.max_by("value", "seq").alias("value"))
+    return _last_writes(spark, store).read().select("key", "value")
 
 
 def temperature_key_value(stream: DataFrame, store: str, work: str) -> None:
@@ -430,13 +437,20 @@ def click_sessions(stream: DataFrame, out: str, work: str, gap: str = "30 minute
 # ------------------------------------------------------------------ replay
 
 
+def _record_counts(spark: SparkSession, work: str) -> MergedBatches:
+    total = lambda df: df.groupBy("topic", "partition").agg(
+        F.sum("records").alias("records"), F.min("first_offset").alias("first_offset"), F.max("last_offset").alias("last_offset"))
+    return MergedBatches(spark, _join(work, "deltas"), total,
+                         "topic string, partition int, records bigint, first_offset bigint, last_offset bigint")
+
+
 def partition_record_counts(stream: DataFrame, work: str) -> None:
     """Count the records of each topic partition as they are replayed, each
     record once (redeliveries dropped by the offsets seen), with
     the first and last offset seen; each batch stores its delta by batch id."""
     spark = stream.sparkSession
     gate = SeenGate(spark, _join(work, "offsets"), ["topic", "partition"], "offset")
-    deltas = _join(work, "deltas")
+    deltas = _record_counts(spark, work)
 
     def count(batch: DataFrame, batch_id: int) -> None:
         fresh = gate.admit(batch.select("topic", "partition", "offset"), batch_id)
@@ -444,7 +458,7 @@ def partition_record_counts(stream: DataFrame, work: str) -> None:
             delta = fresh.groupBy("topic", "partition").agg(
                 F.count(F.lit(1)).alias("records"), F.min("offset").alias("first_offset"),
                 F.max("offset").alias("last_offset"))
-            write_batch(delta, deltas, batch_id)
+            deltas.add(delta, batch_id)
         finally:
             fresh.unpersist()
 
@@ -452,11 +466,7 @@ def partition_record_counts(stream: DataFrame, work: str) -> None:
 
 
 def partition_record_totals(spark: SparkSession, work: str) -> DataFrame:
-    deltas = read_batches(spark, _join(work, "deltas"),
-                          "topic string, partition int, records bigint, first_offset bigint, last_offset bigint")
-    return deltas.groupBy("topic", "partition").agg(
-        F.sum("records").alias("records"), F.min("first_offset").alias("first_offset"),
-        F.max("last_offset").alias("last_offset"))
+    return _record_counts(spark, work).read()
 
 
 # ------------------------------------------------------------------ text files
@@ -469,12 +479,7 @@ def text_word_counts(spark: SparkSession, folder: str, work: str, max_files: int
     the state store; each batch writes the counts it changed under its id."""
     lines = spark.readStream.option("maxFilesPerTrigger", max_files).text(folder)
     counts = lines.select(F.explode(words("value")).alias("word")).groupBy("word").count()
-    updates = _join(work, "updates")
-
-    def save(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, updates, batch_id)
-
-    run_to_end(counts.writeStream.outputMode("update").foreachBatch(save), _join(work, "checkpoint"))
+    run_to_end(counts.writeStream.outputMode("update").foreachBatch(_changed_counts(spark, work).add), _join(work, "checkpoint"))
 
 
 # ------------------------------------------------------------------ preview

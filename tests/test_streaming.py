@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from eddy.session import fresh_dir
 from eddy.sources import jdbc
 from eddy.streaming import jobs
-from eddy.streaming.state import SeenGate, read_batches
+from eddy.streaming.state import MergedBatches, SeenGate, read_batches
 
 
 def _feed(spark, folder, rows, schema, name):
@@ -130,7 +130,7 @@ def test_time_attributes(spark):
 
 
 def test_gate_merges_its_state_and_replays_any_batch(spark, monkeypatch):
-    monkeypatch.setattr(SeenGate, "MERGE_EVERY", 3)
+    monkeypatch.setattr(MergedBatches, "EVERY", 3)
     gate = SeenGate(spark, fresh_dir(spark, "gate"), ["p"], "o")
     batches = [[(i % 2, o) for o in range(i * 5, i * 5 + 8)] for i in range(8)] + [[(0, 1), (0, 36), (None, 1)]]
     seen, admitted = set(), []
@@ -142,5 +142,29 @@ def test_gate_merges_its_state_and_replays_any_batch(spark, monkeypatch):
         seen |= new
         admitted.append(len(new))
     assert sum(r.n for r in gate.seen().select(F.bitmap_count("seen").alias("n")).collect()) == len(seen)
-    merged = spark.read.parquet(f"{gate.root}/merged/batch=5").select(F.sum(F.bitmap_count("seen"))).first()[0]
+    merged = spark.read.parquet(f"{gate.bitmaps.root}/merged/batch=5").select(F.sum(F.bitmap_count("seen"))).first()[0]
     assert merged == sum(admitted[:6])
+
+
+def test_counts_stay_right_while_batches_are_merged(spark, monkeypatch):
+    monkeypatch.setattr(MergedBatches, "EVERY", 2)
+    folder, work, inc = (fresh_dir(spark, n) for n in ("merge-src", "merge", "merge-inc"))
+    assert jobs.latest_counts(spark, work).count() == jobs.counters(spark, inc).count() == 0
+    for i in range(5):
+        _feed(spark, folder, _records(["a b", "a"], start=2 * i), jobs.TOPIC_SCHEMA, f"f{i}")
+        jobs.running_word_count(jobs.file_stream(spark, folder, jobs.TOPIC_SCHEMA), work)
+        jobs.word_count_increments(jobs.file_stream(spark, folder, jobs.TOPIC_SCHEMA), inc)
+    want = [("a", 10), ("b", 5)]
+    assert sorted(map(tuple, jobs.latest_counts(spark, work).collect())) == want
+    assert sorted(map(tuple, jobs.counters(spark, inc).collect())) == want
+    # Only the last merged table and later additions are read.
+    read = {f.split("/deltas/")[1].rsplit("/", 1)[0] for f in jobs.counters(spark, inc).inputFiles()}
+    assert "merged/batch=3" in read and read <= {"merged/batch=3", "added/batch=4", "added/batch=5"}
+
+
+def test_a_repeated_batch_replaces_its_part_of_the_merged_table(spark, monkeypatch):
+    monkeypatch.setattr(MergedBatches, "EVERY", 2)
+    total = MergedBatches(spark, fresh_dir(spark, "total"), lambda df: df.selectExpr("sum(n) AS n"), "n bigint")
+    for batch_id, n in [(0, 1), (1, 10), (1, 20), (2, 100), (2, 200), (3, 1000), (3, 2000)]:
+        total.add(spark.range(1).selectExpr(f"{n}L AS n"), batch_id)
+    assert [total.read(before).first().n for before in (1, 2, 3, None)] == [1, 21, 221, 2221]
