@@ -1,25 +1,23 @@
 """Score texts with a bigram model held in a log-frequency Bloom filter.
 
-Each training text is read once into blocks of word numbers. Word counts are
-exact: every block sends its distinct words to tasks by range of hash and gets
-their counts over all texts back. Pairs of words are counted the same way, and
-the power of two below a pair's count goes into a Bloom filter, as one entry for
-each power up to it. Probing it level by level until one is missing gives a
-pair's count to within a factor of two. The filter grows with the texts, so it
-travels to the workers in parts of bounded size, each for a range of hashes; a
-pass over the blocks scores the tokens whose pairs lie in that range.
+Each text is read once into blocks of word numbers. Word counts are exact: every
+block sends its distinct words to tasks by range of hash and gets their counts over
+all training texts back. Its distinct pairs of words travel the same way. The task of
+a range enters the power of two below each pair's count into its part of the Bloom
+filter, as one entry for each power up to it, and probes it level by level until one
+is missing, which gives a pair's count to within a factor of two. The filter grows
+with the texts, so its parts stay where they are and only answers travel: the work
+grows in proportion to the texts, and neither the driver nor a worker holds the filter.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, TaskContext
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,8 +28,9 @@ from eddy.sources.tables import load
 END = np.uint64(0x5DEECE66D)
 SMOOTHING = 0.1
 PAIR_WEIGHT = 0.5
-PROBES = 4
-BITS_PER_ENTRY = 8
+#: With these, one unseen pair in about 1,700 passes for one that was seen once.
+PROBES = 8
+BITS_PER_ENTRY = 16
 #: Distinct words or pairs, summed over blocks, that one range of hashes gets.
 RANGE_KEYS = 2_000_000
 BLOCK_BYTES = 1 << 20
@@ -89,7 +88,7 @@ def _range_of(keys: np.ndarray, ranges: int) -> np.ndarray:
 
 
 def _sent(ranges: int, pairs: bool):
-    """Distinct words or pairs of a block with their counts, cut by range."""
+    """Distinct words or pairs of a block with their counts in training texts, cut by range."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -99,14 +98,14 @@ def _sent(ranges: int, pairs: bool):
                 if pairs:
                     begin = _array(row["begin"], "<i8")
                     learnt = np.repeat(np.array(row["learnt"], bool), np.diff(begin))
-                    keys, counts = np.unique(_pairs(keys[_tokens(row)], begin)[0][learnt], return_counts=True)
-                cuts = np.searchsorted(_range_of(keys, ranges), np.arange(ranges + 1))
+                    keys, index = np.unique(_pairs(keys[_tokens(row)], begin)[0], return_inverse=True)
+                    counts = np.bincount(index[learnt], minlength=len(keys))
+                own, cuts = np.unique(_range_of(keys, ranges), return_index=True)
                 if pairs:  # the range and 32 bits tell pairs apart well enough for the filter
                     keys = keys.astype("<u4")
-                out = [(r, row["block"], keys[a:b].tobytes(), counts[a:b].astype("<u4").tobytes()) for r, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
-                columns = list(zip(*out)) or [[]] * 4
+                parts = [[a.tobytes() for a in np.split(values, cuts[1:])] for values in (keys, counts.astype("<u4"))]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, k) for c, k in zip(columns, [pa.int64(), pa.int64(), pa.binary(), pa.binary()])], ["range", "block", "keys", "counts"]
+                    [pa.array(own), pa.array(np.full(len(own), row["block"])), *[pa.array(p, pa.binary()) for p in parts]], ["range", "block", "keys", "counts"]
                 )
 
     return run
@@ -121,102 +120,65 @@ def _total(table: pa.Table, kind: str) -> tuple[np.ndarray, np.ndarray, np.ndarr
     return keys, at, np.bincount(at, counts, len(keys)).astype(np.int64)
 
 
+def _split(answers: np.ndarray, table: pa.Table, width: int) -> pa.Array:
+    """The answers to each row's keys, which are ``width`` bytes long."""
+    sizes = [len(k.as_buffer()) // width for k in table.column("keys")]
+    return pa.array([a.tobytes() for a in np.split(answers, np.cumsum(sizes)[:-1])], pa.binary())
+
+
 def _answer_words(table: pa.Table) -> pa.Table:
     """Send the total counts back to the blocks that asked; one row also carries
     the range's number of distinct training words and of training tokens."""
     _, at, total = _total(table, "<u8")
-    sizes = [len(k.as_buffer()) // 8 for k in table.column("keys")]
-    answers = [a.astype("<i8").tobytes() for a in np.split(total[at], np.cumsum(sizes)[:-1])]
     once = np.zeros((2, len(table)), np.int64)
     once[:, 0] = (total > 0).sum(), total.sum()
     return pa.table({
-        "block": table.column("block"), "range": table.column("range"), "answer": pa.array(answers, pa.binary()), "distinct": once[0], "total": once[1]
+        "block": table.column("block"), "range": table.column("range"), "answer": _split(total[at].astype("<i8"), table, 8),
+        "distinct": once[0], "total": once[1],
     })
 
 
-def _segment_bytes(levels: np.ndarray) -> int:
-    entries = int(levels.astype(np.int64).sum()) + len(levels)
-    return entries * BITS_PER_ENTRY // 8 + 1
-
-
-def _pair_levels(table: pa.Table) -> pa.Table:
-    keys, _, total = _total(table, "<u4")
-    level = np.frexp(total)[1] - 1  # the power of two at or below the count
-    return pa.table({
-        "range": table.column("range")[:1], "keys": pa.array([keys.tobytes()], pa.binary()),
-        "levels": pa.array([level.astype("u1").tobytes()], pa.binary()), "bytes": [_segment_bytes(level)],
-    })
-
-
-def _positions(keys: np.ndarray, level: np.ndarray | int, size: np.ndarray | int) -> Iterator[np.ndarray]:
-    h = mix(keys.astype(np.uint64) + (np.asarray(level).astype(np.uint64) << np.uint64(32)) + np.uint64(1))
+def _positions(keys: np.ndarray, level: int, size: int) -> Iterator[np.ndarray]:
+    h = mix(keys.astype(np.uint64) + np.uint64((level << 32) + 1))
     step = h >> np.uint64(32) | np.uint64(1)
     for i in range(PROBES):
-        yield ((h & np.uint64(0xFFFFFFFF)) + np.uint64(i) * step) % np.asarray(size).astype(np.uint64)
-
+        yield ((h & np.uint64(0xFFFFFFFF)) + np.uint64(i) * step) % np.uint64(size)
 
-def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The part of the filter that holds the pairs of one range."""
-    for batch in batches:
-        for r, k, v in zip(batch.column("range"), batch.column("keys"), batch.column("levels")):
-            keys, levels = _array(k, "<u4"), _array(v, "u1")
-            bits = np.zeros(8 * _segment_bytes(levels), bool)
-            for level in range(int(levels.max(initial=0)) + 1):
-                for at in _positions(keys[levels >= level], level, len(bits)):
-                    bits[at] = True
-            yield pa.RecordBatch.from_arrays([pa.array([r.as_py()]), pa.array([np.packbits(bits, bitorder="little").tobytes()], pa.binary())], ["range", "bits"])
 
-
-@dataclass
 class PairCounts:
-    """A part of the filter: a segment of bits for each range of hashes from ``first`` on."""
-
-    bits: np.ndarray
-    start: np.ndarray
-    size: np.ndarray
-    first: int
-    ranges: int
-
-    def holds(self, pairs: np.ndarray) -> np.ndarray:
-        """Places of the pairs that this part knows about."""
-        segment = _range_of(pairs, self.ranges)
-        return np.flatnonzero((segment >= self.first) & (segment < self.first + len(self.size)))
-
-    def count(self, pairs: np.ndarray) -> np.ndarray:
-        """Count of each pair, all of this part, to within a factor of two; 0 if unseen."""
-        found = np.zeros(len(pairs))
-        segment = _range_of(pairs, self.ranges) - self.first
-        asked = np.flatnonzero(self.size[segment] > 0)
+    """A log-frequency Bloom filter of the pairs of one range."""
+
+    def __init__(self, keys: np.ndarray, counts: np.ndarray):
+        levels = np.frexp(counts)[1]  # one entry for each power of two up to the count
+        self.bits = np.zeros(int(levels.sum()) * BITS_PER_ENTRY + 8, bool)
+        for level in range(int(levels.max(initial=0))):
+            for at in _positions(keys[levels > level], level, len(self.bits)):
+                self.bits[at] = True
+
+    def levels(self, keys: np.ndarray) -> np.ndarray:
+        """How many entries each pair has; 0 if unseen."""
+        found = np.zeros(len(keys), "u1")
+        asked = np.arange(len(keys))
         for level in range(64):
-            if not len(asked):
-                break
-            own = segment[asked]
             there = np.ones(len(asked), bool)
-            for at in _positions(pairs[asked] & np.uint64(0xFFFFFFFF), level, self.size[own]):
-                at = at.astype(np.int64)
-                there &= (self.bits[self.start[own] + (at >> 3)] >> (at & 7).astype(np.uint8) & 1).astype(bool)
+            for at in _positions(keys[asked], level, len(self.bits)):
+                there &= self.bits[at]
             asked = asked[there]
-            found[asked] = 1.5 * 2.0**level - 0.5  # the middle of the level
+            if not len(asked):
+                break
+            found[asked] = level + 1
         return found
 
 
-def _cuts(sizes: list[int], most: int) -> list[int]:
-    """Edges of runs of ranges with at most ``most`` bytes each, or one range if it has more."""
-    edges, held = [0], 0
-    for r, size in enumerate(sizes):
-        if held and held + size > most:
-            edges.append(r)
-            held = 0
-        held += size
-    return [*edges, len(sizes)]
+def _answer_pairs(table: pa.Table) -> pa.Table:
+    keys, at, total = _total(table, "<u4")
+    found = PairCounts(keys[total > 0], total[total > 0]).levels(keys)
+    return pa.table({"block": table.column("block"), "range": table.column("range"), "answer": _split(found[at], table, 4)})
 
 
-def _part(pairs: DataFrame, first: int, end: int, ranges: int) -> PairCounts:
-    own = pairs.where(F.col("range").between(first, end - 1)).select("range", "keys", "levels")
-    segments = {r.range: r.bits for r in own.mapInArrow(_segments, "range long, bits binary").collect()}
-    size = np.array([len(segments.get(r, b"")) for r in range(first, end)], np.int64)
-    bits = np.frombuffer(b"".join(segments.get(r, b"") for r in range(first, end)), np.uint8)
-    return PairCounts(bits, np.cumsum(size) - size, 8 * size, first, ranges)
+def _joined(answers: list[dict], kind: str) -> np.ndarray:
+    """A block's answers in the order of its keys."""
+    return np.concatenate([_array(a["answer"], kind) for a in sorted(answers, key=lambda a: a["range"])])
 
 
 SCORES = {
@@ -224,7 +186,7 @@ SCORES = {
 }
 
 
-def score_texts(docs: DataFrame, id: str = "doc_id", text: str = "text", learnt: str = "learnt", filter_bytes: int = 64 << 20) -> DataFrame:
+def score_texts(docs: DataFrame, id: str = "doc_id", text: str = "text", learnt: str = "learnt") -> DataFrame:
     """Score every text with a model of those where ``learnt`` is true.
 
     Returns per row ``id``, ``learnt``, ``n_tokens``, ``n_known`` (tokens that training
@@ -232,10 +194,8 @@ def score_texts(docs: DataFrame, id: str = "doc_id", text: str = "text", learnt:
     model), both log10 probabilities. Tokens are words without ASCII white space,
     A-Z lower-cased, and one end per text. Null and empty texts are an end only; a
     null ``learnt`` is false; repeated rows each count; an empty table gives an empty
-    result. Workers hold ``filter_bytes`` of the filter at a time; a corpus that needs
-    more is scored in as many passes, with the same result.
+    result.
     """
-    spark = docs.sparkSession
     read = stored(
         bound_batches(docs).select(F.col(text).alias("text"), F.col(id).cast("long").alias("id"), F.coalesce(F.col(learnt), F.lit(False)).alias("learnt"))
         .mapInArrow(_read, BLOCKS),
@@ -252,63 +212,46 @@ def score_texts(docs: DataFrame, id: str = "doc_id", text: str = "text", learnt:
     distinct, total = sums[0] or 0, sums[1] or 0
     tokens = read.agg(F.sum("n_tokens")).first()[0] or 0
     ranges = max(1, math.ceil(tokens / RANGE_KEYS))
-    pairs = stored(
-        read.select("block", "learnt", "begin", "n_keys", "keys", "counts", "tokens").mapInArrow(_sent(ranges, True), SENT)
-        .groupBy("range").applyInArrow(_pair_levels, "range long, keys binary, levels binary, bytes long"),
-        "pairs",
+    levels = (
+        read.select("block", "learnt", "begin", "n_keys", "keys", "counts", "tokens")
+        .mapInArrow(_sent(ranges, True), SENT).groupBy("range").applyInArrow(_answer_pairs, "block long, range long, answer binary")
     )
-    sizes = dict(pairs.select("range", "bytes").collect())
-    edges = _cuts([sizes.get(r, 0) for r in range(ranges)], filter_bytes)
-
-    def score(model: Broadcast):
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for i in range(len(batch)):
-                    row = batch.slice(i, 1).to_pylist()[0]
-                    begin, tokens = _array(row["begin"], "<i8"), _tokens(row)
-                    parts = sorted(row["answers"], key=lambda a: a["range"])
-                    known = np.concatenate([_array(a["answer"], "<i8") for a in parts])
-                    base = (known + SMOOTHING) / (total + SMOOTHING * (distinct + 1))
-                    hashes = _array(row["keys"], "<u8")
-                    pairs, _ = _pairs(hashes[tokens], begin)
-                    before = np.empty(len(tokens), np.int64)
-                    count = known[tokens]
-                    before[1:] = count[:-1]
-                    before[begin[:-1]] = known[np.searchsorted(hashes, END)]
-                    own = model.value.holds(pairs)
-                    seen = np.minimum(model.value.count(pairs[own]), np.minimum(before[own], count[own]))
-                    alone = base[tokens[own]]
-                    follow = np.where(before[own] > 0, seen / np.maximum(before[own], 1), alone)
-                    smooth = np.zeros(len(tokens))
-                    smooth[own] = np.log10(PAIR_WEIGHT * follow + (1 - PAIR_WEIGHT) * alone)
-                    add = lambda values: np.add.reduceat(values, begin[:-1])
-                    yield pa.RecordBatch.from_arrays(
-                        [
-                            pa.array(np.full(len(begin) - 1, row["block"])), pa.array(np.arange(len(begin) - 1)),
-                            pa.array(row["ids"], pa.int64()), pa.array(row["learnt"], pa.bool_()), pa.array(np.diff(begin)),
-                            pa.array(add((count > 0).astype(np.int64))), pa.array(np.full(len(begin) - 1, total, np.int64)),
-                            pa.array(add(np.log10(base)[tokens])), pa.array(add(smooth)),
-                        ],
-                        ["block", "place", *SCORES],
-                    )
-
-        return run
-
-    # A block has as many answers as it has ranges, so their list is bounded by its own words.
-    known = answers.groupBy("block").agg(F.collect_list(F.struct("range", "answer")).alias("answers"))
-    asked = read.select("block", "ids", "learnt", "begin", "n_keys", "keys", "tokens").join(known, "block")
-    if len(edges) > 2:
-        asked = stored(asked, "asked")  # joined once for all passes
-    passes = []
-    for first, end in zip(edges, edges[1:]):
-        model = spark.sparkContext.broadcast(_part(pairs, first, end, ranges))
-        kinds = ", ".join(f"{name} {kind}" for name, kind in SCORES.items())
-        passes.append(stored(asked.mapInArrow(score(model), f"block long, place long, {kinds}"), "scores"))
-        model.destroy()
-    scores = passes[0]
-    if len(passes) > 1:
-        same = [F.first(name).alias(name) for name in SCORES if name != "score"]
-        scores = reduce(DataFrame.unionByName, passes).groupBy("block", "place").agg(*same, F.sum("score").alias("score"))
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(len(batch)):
+                row = batch.slice(i, 1).to_pylist()[0]
+                begin, tokens = _array(row["begin"], "<i8"), _tokens(row)
+                known = _joined(row["words"], "<i8")
+                base = (known + SMOOTHING) / (total + SMOOTHING * (distinct + 1))
+                hashes = _array(row["keys"], "<u8")
+                pairs, _ = _pairs(hashes[tokens], begin)
+                count, alone = known[tokens], base[tokens]
+                before = np.empty(len(tokens), np.int64)
+                before[1:] = count[:-1]
+                before[begin[:-1]] = known[np.searchsorted(hashes, END)]
+                level = _joined(row["pairs"], "u1")[np.unique(pairs, return_inverse=True)[1]]
+                middle = np.where(level > 0, 0.75 * 2.0**level - 0.5, 0)  # of the counts with this level
+                seen = np.minimum(middle, np.minimum(before, count))
+                follow = np.where(before > 0, seen / np.maximum(before, 1), alone)
+                smooth = np.log10(PAIR_WEIGHT * follow + (1 - PAIR_WEIGHT) * alone)
+                add = lambda values: np.add.reduceat(values, begin[:-1])
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(row["ids"], pa.int64()), pa.array(row["learnt"], pa.bool_()), pa.array(np.diff(begin)),
+                        pa.array(add((count > 0).astype(np.int64))), pa.array(np.full(len(begin) - 1, total, np.int64)),
+                        pa.array(add(np.log10(base)[tokens])), pa.array(add(smooth)),
+                    ],
+                    list(SCORES),
+                )
+
+    # A block has at most as many answers as it has words and pairs, so their lists are bounded.
+    answer = F.struct("range", "answer")
+    both = answers.select("block", answer.alias("words"), F.lit(None).alias("pairs")).unionByName(
+        levels.select("block", F.lit(None).alias("words"), answer.alias("pairs")))
+    both = both.groupBy("block").agg(F.collect_list("words").alias("words"), F.collect_list("pairs").alias("pairs"))
+    asked = read.select("block", "ids", "learnt", "begin", "n_keys", "keys", "tokens").join(both, "block")
+    scores = stored(asked.mapInArrow(score, ", ".join(f"{name} {kind}" for name, kind in SCORES.items())), "scores")
     return scores.select(F.col("id").alias(id), F.col("learnt").alias(learnt), *list(SCORES)[2:])
 
 

@@ -67,12 +67,31 @@ def test_pairs_seen_once_count(spark):
     assert score[3] < score[2] - 60
 
 
-def test_small_filter_parts_give_the_same_scores(spark, sf_tiny, monkeypatch):
-    monkeypatch.setattr(operator, "RANGE_KEYS", 5000)
-    docs = load(spark, sf_tiny, "documents", "doc_id", "text").limit(150).selectExpr("*", "doc_id % 10 > 0 as learnt").checkpoint()
-    whole = {r.doc_id: r for r in score_texts(docs).collect()}
-    parts = score_texts(docs, filter_bytes=1000).collect()
-    assert len(parts) == len(whole) > 0
-    for r in parts:
-        assert r.score == pytest.approx(whole[r.doc_id].score, rel=1e-9)
-        assert r[:-1] == whole[r.doc_id][:-1]
+def _model(texts, learnt):
+    """The score of every text from exact counts, with those of pairs moved to the middle of their power of two."""
+    pairs_of = lambda t: [*zip([None, *_tokens(t)], _tokens(t))]
+    words = Counter(w for i, t in texts.items() if learnt(i) for w in _tokens(t))
+    pairs = Counter(p for i, t in texts.items() if learnt(i) for p in pairs_of(t))
+    n, v = sum(words.values()), len(words)
+
+    def chance(pair):
+        before, word = words[pair[0]], words[pair[1]]
+        alone = (word + 0.1) / (n + 0.1 * (v + 1))
+        middle = 0.75 * 2 ** pairs[pair].bit_length() - 0.5 if pairs[pair] else 0
+        return 0.5 * alone + 0.5 * (min(middle, before, word) / before if before else alone)
+
+    return {i: sum(math.log10(chance(p)) for p in pairs_of(t)) for i, t in texts.items()}
+
+
+@pytest.mark.parametrize("range_keys", [3000, 2_000_000])
+def test_scores_follow_from_exact_counts(spark, sf_tiny, monkeypatch, range_keys):
+    monkeypatch.setattr(operator, "RANGE_KEYS", range_keys)
+    texts = {r.doc_id: r.text for r in load(spark, sf_tiny, "documents").collect()}
+    texts |= {-1: None, -2: "", -3: "one", -4: "one two " * 3000, -5: "never seen"}
+    rows = [(i, t, i % 10 > 0 and i != -5) for i, t in texts.items()]
+    scored = score_texts(spark.createDataFrame(rows, "doc_id long, text string, learnt boolean")).collect()
+    got, want = {r.doc_id: r.score for r in scored}, _model(texts, lambda i: i % 10 > 0 and i != -5)
+    assert got.keys() == want.keys()
+    # The filter takes few unseen pairs for seen ones, which can only raise a score.
+    wrong = [i for i in want if got[i] != pytest.approx(want[i], rel=1e-9)]
+    assert len(wrong) < 0.1 * len(want) and all(want[i] < got[i] < 0.97 * want[i] for i in wrong)
