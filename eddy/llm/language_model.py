@@ -51,23 +51,23 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         is_word[begin[1:] - 1] = False
         tokens[is_word] = hashes
         keys, index = np.unique(tokens, return_inverse=True)
-        learnt = np.repeat(batch.column(2).to_numpy(zero_copy_only=False), np.diff(begin))
-        counts = np.bincount(index[learnt], minlength=len(keys))
         index = index.astype("<u2" if len(keys) <= 1 << 16 else "<u4")
         row = {
             "block": n, "ids": batch.column(1).to_pylist(), "learnt": batch.column(2).to_pylist(), "begin": begin.astype("<i8").tobytes(),
-            "n_keys": len(keys), "n_tokens": len(tokens), "keys": keys.tobytes(), "counts": counts.astype("<u4").tobytes(), "tokens": index.tobytes(),
+            "n_keys": len(keys), "n_tokens": len(tokens), "tokens": index.tobytes(),
+            "high": (keys >> np.uint64(32)).astype("<u4").tobytes(), "low": keys.astype("<u4").tobytes(),
         }
         yield pa.RecordBatch.from_pylist([row], BLOCKS_ARROW)
         n += 1
 
 
+#: Words are told apart by both halves of their hash, pairs of words by the high halves.
 BLOCKS = (
-    "block long, ids array<long>, learnt array<boolean>, begin binary, n_keys long, n_tokens long, keys binary, counts binary, tokens binary"
+    "block long, ids array<long>, learnt array<boolean>, begin binary, n_keys long, n_tokens long, high binary, low binary, tokens binary"
 )
 BLOCKS_ARROW = pa.schema([
     ("block", pa.int64()), ("ids", pa.list_(pa.int64())), ("learnt", pa.list_(pa.bool_())), ("begin", pa.binary()), ("n_keys", pa.int64()),
-    ("n_tokens", pa.int64()), ("keys", pa.binary()), ("counts", pa.binary()), ("tokens", pa.binary()),
+    ("n_tokens", pa.int64()), ("high", pa.binary()), ("low", pa.binary()), ("tokens", pa.binary()),
 ])
 
 
@@ -75,12 +75,13 @@ def _tokens(row: dict) -> np.ndarray:
     return _array(row["tokens"], "<u2" if row["n_keys"] <= 1 << 16 else "<u4")
 
 
-def _pairs(hashes: np.ndarray, begin: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _pairs(row: dict, begin: np.ndarray) -> np.ndarray:
     """For each token the hash of it and the one before; a text begins after an end."""
+    hashes = _array(row["high"], "<u4").astype(np.uint64)[_tokens(row)]
     before = np.empty_like(hashes)
     before[1:] = hashes[:-1]
-    before[begin[:-1]] = END
-    return mix(before * np.uint64(BASE) + hashes), before
+    before[begin[:-1]] = END >> np.uint64(32)
+    return mix(before * np.uint64(BASE) + hashes)
 
 
 def _range_of(keys: np.ndarray, ranges: int) -> np.ndarray:
@@ -94,12 +95,13 @@ def _sent(ranges: int, pairs: bool):
         for batch in batches:
             for i in range(len(batch)):
                 row = batch.slice(i, 1).to_pylist()[0]
-                keys, counts = _array(row["keys"], "<u8"), _array(row["counts"], "<u4")
+                begin, index = _array(row["begin"], "<i8"), _tokens(row)
                 if pairs:
-                    begin = _array(row["begin"], "<i8")
-                    learnt = np.repeat(np.array(row["learnt"], bool), np.diff(begin))
-                    keys, index = np.unique(_pairs(keys[_tokens(row)], begin)[0], return_inverse=True)
-                    counts = np.bincount(index[learnt], minlength=len(keys))
+                    keys, index = np.unique(_pairs(row, begin), return_inverse=True)
+                else:
+                    keys = _array(row["high"], "<u4").astype(np.uint64) << np.uint64(32) | _array(row["low"], "<u4")
+                learnt = np.repeat(np.array(row["learnt"], bool), np.diff(begin))
+                counts = np.bincount(index[learnt], minlength=len(keys))
                 own, cuts = np.unique(_range_of(keys, ranges), return_index=True)
                 if pairs:  # the range and 32 bits tell pairs apart well enough for the filter
                     keys = keys.astype("<u4")
@@ -203,7 +205,7 @@ def score_texts(docs: DataFrame, id: str = "doc_id", text: str = "text", learnt:
     )
     keys = read.agg(F.sum("n_keys")).first()[0] or 0
     answers = stored(
-        read.select("block", "learnt", "begin", "n_keys", "keys", "counts", "tokens")
+        read.select("block", "learnt", "begin", "n_keys", "high", "low", "tokens")
         .mapInArrow(_sent(max(1, math.ceil(keys / RANGE_KEYS)), False), SENT).groupBy("range")
         .applyInArrow(_answer_words, "block long, range long, answer binary, distinct long, total long"),
         "counts",
@@ -213,7 +215,7 @@ def score_texts(docs: DataFrame, id: str = "doc_id", text: str = "text", learnt:
     tokens = read.agg(F.sum("n_tokens")).first()[0] or 0
     ranges = max(1, math.ceil(tokens / RANGE_KEYS))
     levels = (
-        read.select("block", "learnt", "begin", "n_keys", "keys", "counts", "tokens")
+        read.select("block", "learnt", "begin", "n_keys", "high", "tokens")
         .mapInArrow(_sent(ranges, True), SENT).groupBy("range").applyInArrow(_answer_pairs, "block long, range long, answer binary")
     )
 
@@ -224,13 +226,11 @@ def score_texts(docs: DataFrame, id: str = "doc_id", text: str = "text", learnt:
                 begin, tokens = _array(row["begin"], "<i8"), _tokens(row)
                 known = _joined(row["words"], "<i8")
                 base = (known + SMOOTHING) / (total + SMOOTHING * (distinct + 1))
-                hashes = _array(row["keys"], "<u8")
-                pairs, _ = _pairs(hashes[tokens], begin)
                 count, alone = known[tokens], base[tokens]
                 before = np.empty(len(tokens), np.int64)
                 before[1:] = count[:-1]
-                before[begin[:-1]] = known[np.searchsorted(hashes, END)]
-                level = _joined(row["pairs"], "u1")[np.unique(pairs, return_inverse=True)[1]]
+                before[begin[:-1]] = count[begin[1] - 1]  # every text closes with an end
+                level = _joined(row["pairs"], "u1")[np.unique(_pairs(row, begin), return_inverse=True)[1]]
                 middle = np.where(level > 0, 0.75 * 2.0**level - 0.5, 0)  # of the counts with this level
                 seen = np.minimum(middle, np.minimum(before, count))
                 follow = np.where(before > 0, seen / np.maximum(before, 1), alone)
@@ -250,8 +250,8 @@ def score_texts(docs: DataFrame, id: str = "doc_id", text: str = "text", learnt:
     both = answers.select("block", answer.alias("words"), F.lit(None).alias("pairs")).unionByName(
         levels.select("block", F.lit(None).alias("words"), answer.alias("pairs")))
     both = both.groupBy("block").agg(F.collect_list("words").alias("words"), F.collect_list("pairs").alias("pairs"))
-    asked = read.select("block", "ids", "learnt", "begin", "n_keys", "keys", "tokens").join(both, "block")
-    scores = stored(asked.mapInArrow(score, ", ".join(f"{name} {kind}" for name, kind in SCORES.items())), "scores")
+    asked = read.select("block", "ids", "learnt", "begin", "n_keys", "high", "tokens").join(both, "block")
+    scores = asked.mapInArrow(score, ", ".join(f"{name} {kind}" for name, kind in SCORES.items()))
     return scores.select(F.col("id").alias(id), F.col("learnt").alias(learnt), *list(SCORES)[2:])
 
 
