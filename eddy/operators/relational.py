@@ -13,7 +13,7 @@ def positions(df: DataFrame, order: list[Column], name: str = "pos") -> DataFram
 
     A window over the whole table would run in one task. Instead the table
     is range-partitioned and sorted by ``order`` (a distributed sort), cut
-    from its lineage with a reliable checkpoint so that every later pass sees
+    from its lineage by writing it once, so that every later pass sees
     the same partitions, and each row's position is the number of rows in
     earlier partitions (one small row per partition, broadcast) plus its
     index within its own partition.
