@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eddy.sources.tables import materialize
 
+# Pairs of items that one task counts.
+PAIRS_PER_TASK = 2_000_000
+
 
 def most_shared(links: DataFrame, member: str, item: str, k: int = 5, wide: int = 500) -> DataFrame:
     """For every item, the ``k`` other items with the highest Jaccard score of their members.
@@ -30,27 +35,42 @@ def most_shared(links: DataFrame, member: str, item: str, k: int = 5, wide: int
     # Two 64-bit hashes and a count stand for the set of an item's wide members.
     same = F.concat_ws(" ", F.count(seen), F.bit_xor(F.when(F.col("wide"), F.xxhash64("m"))),
                        F.bit_xor(F.when(F.col("wide"), F.xxhash64("m", F.lit(1)))))
-    items = materialize(links.groupBy("a").agg(F.count(F.lit(1)).alias("n"), F.when(F.count(seen) > 0, same).alias("g")))
+    # Numbers in the order of the items stand for them in the pairs, which are by far the most rows.
+    items = links.groupBy("a").agg(F.count(F.lit(1)).alias("n"), F.when(F.count(seen) > 0, same).alias("same"))
+    items = materialize(items.orderBy("a").withColumn("id", F.monotonically_increasing_id()))
+    heads = items.where("same IS NOT NULL").groupBy("same").agg(F.min("id").alias("g"))
+    items = materialize(items.join(heads, "same", "left").drop("same"))
+    links = materialize(links.join(items, "a").drop("a"))
 
     def named(df: DataFrame, suffix: str, *keep: str) -> DataFrame:
         return df.select(*keep, *[F.col(c).alias(c + suffix) for c in df.columns if c not in keep])
 
-    narrow = links.where(~F.col("wide")).select("m", "a")
-    near = named(narrow, "1", "m").join(named(narrow, "2", "m"), "m").where("a1 < a2").groupBy("a1", "a2").agg(F.count(F.lit(1)).alias("few"))
+    def best(pairs: DataFrame) -> DataFrame:
+        pairs = pairs.withColumn("score", F.col("both") / (F.col("n1") + F.col("n2") - F.col("both")))
+        rank = F.row_number().over(Window.partitionBy("id1").orderBy(F.desc("score"), "id2"))
+        return pairs.withColumn("rank", rank).where(F.col("rank") <= k)
+
+    # Pairs are many times the links that they come from, so their number decides on the tasks.
+    narrow = links.where(~F.col("wide")).drop("wide")
+    count = narrow.groupBy("m").count().agg(F.sum(F.col("count") * F.col("count"))).first()[0] or 1
+    narrow = narrow.repartition(math.ceil(count / PAIRS_PER_TASK), "m")
+    near = named(narrow, "1", "m").join(named(narrow, "2", "m"), "m").where("id1 < id2")
+    near = near.groupBy("id1", "n1", "g1", "id2", "n2", "g2").agg(F.count(F.lit(1)).alias("few"))
 
-    grouped = links.where("wide").join(items, "a").select("m", "g").distinct()
+    grouped = links.where("wide").select("m", "g").distinct()
     groups = materialize(named(grouped, "1", "m").join(named(grouped, "2", "m"), "m").groupBy("g1", "g2").agg(F.count(F.lit(1)).alias("many")))
-    near = near.join(named(items, "1"), "a1").join(named(items, "2"), "a2").join(groups, ["g1", "g2"], "left")
-    near = near.select("a1", "n1", "a2", "n2", (F.col("few") + F.coalesce("many", F.lit(0))).alias("both"))
-    back = near.select(F.col("a2").alias("a1"), F.col("n2").alias("n1"), F.col("a1").alias("a2"), F.col("n1").alias("n2"), "both")
-
-    place = F.row_number().over(Window.partitionBy("g").orderBy("n", "a"))
-    first = items.where("g IS NOT NULL").withColumn("place", place).where(F.col("place") <= k + 1).drop("place")
-    far = named(items, "1").join(groups, "g1").join(named(first, "2"), "g2").where("a1 <> a2")
-    far = far.select("a1", "n1", "a2", "n2", F.col("many").alias("both"))
-
-    # A pair found both ways has its full count from the first.
-    pairs = near.unionByName(back).unionByName(far).groupBy("a1", "n1", "a2", "n2").agg(F.max("both").alias("both"))
-    pairs = pairs.withColumn("score", F.col("both") / (F.col("n1") + F.col("n2") - F.col("both")))
-    rank = F.row_number().over(Window.partitionBy("a1").orderBy(F.desc("score"), "a2"))
-    return pairs.withColumn("rank", rank).where(F.col("rank") <= k).select(F.col("a1").alias(item), "rank", F.col("a2").alias("other"), "both", "score")
+    near = near.join(groups, ["g1", "g2"], "left").withColumn("both", F.col("few") + F.coalesce("many", F.lit(0)))
+    way = lambda a, b: F.struct(F.col(f"id{a}").alias("id1"), F.col(f"n{a}").alias("n1"), F.col(f"id{b}").alias("id2"), F.col(f"n{b}").alias("n2"), "both")
+    near = near.select(F.inline(F.array(way(1, 2), way(2, 1))))
+
+    place = F.row_number().over(Window.partitionBy("g").orderBy("n", "id"))
+    numbers = items.drop("a")
+    first = numbers.where("g IS NOT NULL").withColumn("place", place).where(F.col("place") <= k + 1).drop("place")
+    far = named(numbers, "1").join(groups, "g1").join(named(first, "2"), "g2").where("id1 <> id2")
+    far = far.select("id1", "n1", "id2", "n2", F.col("many").alias("both"))
+
+    # A pair found both ways has its full count from the first. If that isn't among the
+    # item's best there, its lower count from the second can't be among the best of both.
+    pairs = best(near).select(far.columns).unionByName(far).groupBy("id1", "n1", "id2", "n2").agg(F.max("both").alias("both"))
+    name = lambda i, title: items.select(F.col("id").alias(f"id{i}"), F.col("a").alias(title))
+    return best(pairs).join(name(1, item), "id1").join(name(2, "other"), "id2").select(item, "rank", "other", "both", "score")

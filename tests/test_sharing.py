@@ -5,6 +5,7 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from eddy.operators import sharing
 from eddy.operators.sharing import most_shared
 from eddy.plans import shop
 from tests import oracle
@@ -44,3 +45,10 @@ def test_a_crawler_does_not_make_all_pairs(spark):
 @pytest.mark.parametrize("wide", [2, 500])
 def test_product_lists_do_not_depend_on_the_width(spark, odd_dir, wide):
     oracle.assert_same(shop.product_also_viewed(spark, odd_dir, wide), odd_dir, shop.PRODUCT_ALSO_VIEWED_SQL)
+
+
+def test_pairs_are_divided_by_their_number(spark, monkeypatch):
+    monkeypatch.setattr(sharing, "PAIRS_PER_TASK", 50)
+    links = [(f"u{i}", f"p{(i * j) % 11:02}") for i in range(12) for j in range(6)]
+    rows = [tuple(r) for r in most_shared(spark.createDataFrame(links, "user string, page string"), "user", "page", 3).collect()]
+    assert len(rows) == len(set(rows)) and set(rows) == every_pair(links, 3)
