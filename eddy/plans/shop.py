@@ -73,8 +73,8 @@ class UserDayMart:
         self.spark, self.filed, self.mart = spark, f"{root}/clicks", f"{root}/mart"
 
     def _replace(self, df: DataFrame, path: str, *partition: str) -> None:
-        # One task per partition value and a few hundred files' worth of users keeps files few.
-        df.repartition(*partition).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition).parquet(path)
+        # Keeps files few, yet a busy day is divided among tasks.
+        df.hint("rebalance", *[F.col(c) for c in partition]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition).parquet(path)
 
     def load(self, arrivals: DataFrame, load: dt.date) -> None:
         """Take in the clicks that arrived on the date ``load``."""

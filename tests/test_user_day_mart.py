@@ -26,3 +26,15 @@ def test_runs_can_be_repeated_and_touch_only_their_days(spark):
     assert len(rows()) == 4 and kept == files()
     load([], 4)
     assert len(rows()) == 4
+
+
+def test_a_busy_day_is_divided_among_tasks(spark):
+    mart, size = UserDayMart(spark, fresh_dir(spark, "mart")), "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size, None)
+    spark.conf.set(size, "64k")
+    try:
+        clicks = spark.range(40_000).selectExpr("id AS seq", "concat('u', id) AS user_name", "uuid() AS url", "id AS event_ms", "id AS ingest_ms")
+        mart.load(clicks, dt.date(1970, 1, 1))
+    finally:
+        spark.conf.set(size, before) if before else spark.conf.unset(size)
+    assert mart.read().count() == 40_000 and len(spark.read.parquet(mart.filed).inputFiles()) > 1
