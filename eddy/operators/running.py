@@ -26,11 +26,14 @@ most ``MAX_BUCKETS`` buckets, so it is broadcast.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eddy.sources.tables import materialize
+
 # Default number of rows per slice aimed for when the bucket width is derived
 # from the data; the session setting ``eddy.running.rowsPerBucket`` overrides it.
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
@@ -234,6 +237,7 @@ def running(
     order: list[str],
     bucket: Column | None,
     measures: list[Measure],
+    hot_rows: int | None = None,
 ) -> DataFrame:
     """Add one column per measure holding its running value along ``order``
     within ``keys``: inclusive measures cover rows up to and including the
@@ -243,14 +247,15 @@ def running(
     along ``order``. Without a bucket (all rows fit one slice) this is a
     plain window per key. The keys travel as one struct column, which
     compares nulls as equal, so a null key is a group of its own in the
-    joins as in the windows.
+    joins as in the windows. Keys with more than ``hot_rows`` rows are cut into
+    slices (default: see :func:`rows_per_bucket`).
     """
     if bucket is None:
         return _single_slice(df, keys, order, measures)
     srcs = [f"_rs{i}" for i in range(len(measures))]
     if keys:
         keyed = df.withColumn(_KEY, F.struct(*[F.col(k) for k in keys]))
-        base = _slice_hot_keys(keyed, _KEY, bucket, rows_per_bucket(df))
+        base = _slice_hot_keys(keyed, _KEY, bucket, hot_rows or rows_per_bucket(df))
         part = [_KEY]
     else:
         base = df.withColumn(_BUCKET, bucket)
@@ -289,3 +294,36 @@ def row_number(
 ) -> DataFrame:
     """1-based position of each row along ``order`` within ``keys``."""
     return running(df, keys, order, bucket, [count(name)])
+
+
+# Most rows of one key that a task takes as a whole where several steps follow one another.
+KEY_ROWS = 250_000
+
+Step = Callable[..., DataFrame]
+
+
+def by_key(df: DataFrame, key: str, order: list[str], job: Callable[[DataFrame, Step], DataFrame]) -> DataFrame:
+    """A job of several running aggregates along ``order`` within ``key``.
+
+    ``job(rows, step)`` must treat every key apart; ``step(rows, *measures)`` adds
+    running values as :func:`running` does. Rows of a key that are equal in ``order``
+    are copies, of which the job sees one.
+
+    One shuffle by key serves all steps of the job, and what it groups by the key. Only
+    the rows of keys that are too many for one task take the way through slices.
+    """
+    limit = min(KEY_ROWS, rows_per_bucket(df))
+    busy = materialize(df.groupBy(F.col(key).alias("_hk")).agg(F.count(F.lit(1)).alias("_kn")).where(F.col("_kn") > limit).select("_hk"))
+    some = not busy.isEmpty()
+    same = F.col(key).eqNullSafe(F.col("_hk"))
+    quiet = df.join(F.broadcast(busy), same, "left_anti") if some else df
+    place = F.struct(*order)
+    before = F.lag(place).over(Window.partitionBy(key).orderBy(*order))
+    quiet = quiet.withColumn("_before", before).where(~F.col("_before").eqNullSafe(place)).drop("_before")
+    out = job(quiet, lambda rows, *measures: _single_slice(rows, [key], order, list(measures)))
+    if not some:
+        return out
+    # Each step reads its rows several times, so they are written in between.
+    hot = materialize(df.join(F.broadcast(busy), same, "left_semi").distinct())
+    bucket = order_bucket(hot, order[0], limit)
+    return out.unionByName(job(hot, lambda rows, *measures: materialize(running(rows, [key], order, bucket, list(measures), limit))))

@@ -12,7 +12,7 @@ from eddy.operators import running
 from eddy.operators.sharing import most_shared
 from eddy.plans.clicks import clicks, sessions
 from eddy.session import fresh_dir
-from eddy.sources.tables import materialize, once_per
+from eddy.sources.tables import once_per
 
 STEPS = ("visit", "product", "cart", "checkout")
 
@@ -32,22 +32,23 @@ SELECT day, r[1] AS step, sum(r[2]::INT)::BIGINT AS visits, avg(r[2]::INT) AS sh
 def purchase_funnel_daily(spark: SparkSession, data_dir: str, gap_ms: int = 30 * 60_000) -> DataFrame:
     """How many visits of each day reach a product page, then the cart, then the checkout.
 
-    Whether a cart click follows a product page is a running count within the visit,
-    so the clicks of a very long visit are divided among tasks.
+    A cart click follows a product page of its visit if the user's latest product page
+    before it isn't older than the visit; checkouts follow carts in the same way.
     """
     df = clicks(spark, data_dir, "seq", "user_name", "url", "event_ms").where(F.col("user_name").isNotNull() & F.col("event_ms").isNotNull())
-    page = F.substring_index("url", "?", 1)
-    df = materialize(once_per(df, "seq").select("seq", strip_space("user_name").alias("user"), page.alias("page"), "event_ms"))
-    bucket = running.order_bucket(df, "event_ms")
-    visit, order = ["user", "session_start"], ["event_ms", "seq"]
-    rows = sessions(df, "user", "event_ms", "seq", gap_ms, bucket)
-    product = F.col("page") == "./prod"
-    rows = running.running(rows, visit, order, bucket, [running.count("_products", F.when(product, 1), inclusive=False)])
-    cart = (F.col("page") == "./cart") & (F.col("_products") > 0)
-    rows = running.running(rows, visit, order, bucket, [running.count("_carts", F.when(cart, 1), inclusive=False)])
-    checkout = (F.col("page") == "./checkout") & (F.col("_carts") > 0)
-    reached = [F.lit(True), *[F.coalesce(F.max(step), F.lit(False)) for step in (product, cart, checkout)]]
-    visits = rows.groupBy(*visit).agg(*[r.alias(f"_{s}") for s, r in zip(STEPS[1:], reached[1:])])
+    df = df.select("seq", strip_space("user_name").alias("user"), F.substring_index("url", "?", 1).alias("page"), "event_ms")
+
+    def reached(rows: DataFrame, step: running.Step) -> DataFrame:
+        rows = sessions(rows, "event_ms", gap_ms, step)
+        hit = F.col("page") == "./prod"
+        hits = [F.max(hit)]
+        for i, page in enumerate(("./cart", "./checkout")):
+            rows = step(rows, running.highest(f"_latest{i}", F.when(hit, F.col("event_ms")), inclusive=False))
+            hit = (F.col("page") == page) & (F.col(f"_latest{i}") >= F.col("session_start"))
+            hits.append(F.max(hit))
+        return rows.groupBy("user", "session_start").agg(*[F.coalesce(h, F.lit(False)).alias(f"_{s}") for s, h in zip(STEPS[1:], hits)])
+
+    visits = running.by_key(df, "user", ["event_ms", "seq"], reached)
     steps = F.array(*[F.struct(F.lit(s).alias("step"), (F.lit(1) if s == "visit" else F.col(f"_{s}").cast("int")).alias("hit")) for s in STEPS])
     day = F.to_date(F.timestamp_millis("session_start"))
     return visits.select(day.alias("day"), F.inline(steps)).groupBy("day", "step").agg(

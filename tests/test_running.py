@@ -81,3 +81,19 @@ def test_slices_follow_the_rows_past_a_far_off_value(spark):
     assert max(sizes) <= 400 and len(sizes) >= 25
     ordered = df.orderBy("ms").select(bucket.alias("b")).collect()
     assert all(a.b <= b.b for a, b in zip(ordered, ordered[1:]))
+
+
+@settings(max_examples=5, deadline=None)
+@given(rows, st.sampled_from(["3", "1000"]))
+def test_steps_by_key_match_a_prefix_scan_and_see_copies_once(spark, data, hot_rows):
+    def job(rows, step):
+        rows = step(rows, running.count("n"), running.total("s", F.col("v")), running.lowest("lo", F.col("v")))
+        return step(rows, running.highest("hi_before", F.col("v"), inclusive=False))
+
+    df = spark.createDataFrame([(i, k, v) for i, (k, v) in enumerate(data)] * 2, "seq bigint, k string, v int")
+    spark.conf.set(running.ROWS_PER_BUCKET_KEY, hot_rows)
+    try:
+        got = running.by_key(df, "k", ["seq"], job).collect()
+    finally:
+        spark.conf.unset(running.ROWS_PER_BUCKET_KEY)
+    assert sorted((r.seq, r.n, r.s, r.lo, r.hi_before) for r in got) == brute(data)
