@@ -29,3 +29,20 @@ def test_large_tables_start_with_more_partitions(spark, folder, monkeypatch):
         assert int(spark.conf.get(clicks.PARTITIONS)) > 100
     finally:
         spark.conf.set(clicks.PARTITIONS, before) if before else spark.conf.unset(clicks.PARTITIONS)
+
+
+def test_only_cart_clicks_are_repeated_to_meet_views(spark, folder):
+    plan = clicks.click_to_cart_interval_join(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    (repeated,) = [line for line in plan.splitlines() if "explode(" in line]
+    assert "cart_seq" in repeated and "view_seq" not in repeated
+
+
+@pytest.mark.parametrize("lower, upper", [(0, 10), (-7, 3), (4, 4), (5, 12)])
+def test_interval_join_gives_every_pair_once(spark, lower, upper):
+    left = [(k, i, t) for i, (k, t) in enumerate([("a", -11), ("a", 0), ("a", 0), ("a", 9), ("a", 10), ("b", 10), ("", 5), (None, 5), ("a", None)])]
+    right = [(k, i, t) for i, (k, t) in enumerate([("a", -10), ("a", 0), ("a", 10), ("a", 10), ("a", 20), ("b", 14), ("", 9), (None, 5), ("a", None)])]
+    pairs = clicks.interval_join(spark.createDataFrame(left, "k string, l int, l_ms bigint"), spark.createDataFrame(right, "k string, r int, r_ms bigint"),
+                                 "k", "l_ms", "r_ms", lower, upper)
+    assert sorted(map(tuple, pairs.select("l", "r").collect())) == [
+        (i, j) for k, i, t in left for m, j, u in right
+        if k is not None and k == m and t is not None and u is not None and t + lower <= u <= t + upper]
