Shared members: rank partners found through groups before they are shuffled

Symptom: product_also_viewed shuffled every pair that it found through groups of items, to keep five per item.
Evidence: Over 3.6 million clicks, 8.9 million pairs (102 MB) moved between tasks and 350,000 of them went on.
Fix: Each item's best partners are picked in the tasks that find them, as was done for the pairs counted one by one.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1093 -> 1002 s, shuffle 6.38 -> 3.62 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.78 GB, longest task 74 -> 82 s, peak JVM execution memory of a task 2552 -> 2552 MB; at 6 GB of input CPU 4575 -> 4010 s, shuffle 36.10 -> 20.21 GB, spill 1.96 -> 1.96 GB, read 4.52 -> 4.27 GB, longest task 115 -> 99 s, peak JVM execution memory of a task 2856 -> 2856 MB; with hot keys, at 1 GB of input CPU 831 -> 756 s, shuffle 3.89 -> 2.27 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.61 GB, longest task 51 -> 46 s, peak JVM execution memory of a task 2215 -> 2215 MB.

@@ -69,8 +69,10 @@ def most_shared(links: DataFrame, member: str, item: str, k: int = 5, wide: int
     far = named(numbers, "1").join(groups, "g1").join(named(first, "2"), "g2").where("id1 <> id2")
     far = far.select("id1", "n1", "id2", "n2", F.col("many").alias("both"))
 
-    # A pair found both ways has its full count from the first. If that isn't among the
-    # item's best there, its lower count from the second can't be among the best of both.
-    pairs = best(near).select(far.columns).unionByName(far).groupBy("id1", "n1", "id2", "n2").agg(F.max("both").alias("both"))
+    # The k best of each way are enough. A pair found both ways has its full count from the
+    # first. If that isn't among the item's best there, its lower count from the second
+    # can't be among the best of both; and what is ahead of a pair in the second way, where
+    # counts may only be too low, is ahead of it in the end as well.
+    pairs = best(near).unionByName(best(far)).groupBy("id1", "n1", "id2", "n2").agg(F.max("both").alias("both"))
     name = lambda i, title: items.select(F.col("id").alias(f"id{i}"), F.col("a").alias(title))
     return best(pairs).join(name(1, item), "id1").join(name(2, "other"), "id2").select(item, "rank", "other", "both", "score")

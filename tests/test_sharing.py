@@ -52,3 +52,11 @@ def test_pairs_are_divided_by_their_number(spark, monkeypatch):
     links = [(f"u{i}", f"p{(i * j) % 11:02}") for i in range(12) for j in range(6)]
     rows = [tuple(r) for r in most_shared(spark.createDataFrame(links, "user string, page string"), "user", "page", 3).collect()]
     assert len(rows) == len(set(rows)) and set(rows) == every_pair(links, 3)
+
+
+def test_only_the_best_partners_of_each_way_are_shuffled(spark):
+    links = [("crawler", f"p{i:02}") for i in range(20)] + [(f"u{i}", f"p{j:02}") for i in range(6) for j in range(i, i + 3)]
+    result = most_shared(spark.createDataFrame(links, "user string, page string"), "user", "page", 2, 5)
+    # By counts of single members, by groups, and of both together.
+    assert result._jdf.queryExecution().executedPlan().toString().count(", Partial") == 3
+    assert {tuple(r) for r in result.collect()} == every_pair(links, 2)
