Shared members: count pairs by their two numbers alone

Symptom: product_also_viewed carried six columns with each pair of items through the shuffle that counts the pairs.
Evidence: Over 3.6 million clicks, 17.6 million partly counted pairs took 284 of 514 MB shuffled; 5.1 million pairs were left after it.
Fix: Only the two items' numbers go through the count; members and groups of the items are joined to the counted pairs.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1093 -> 1002 s, shuffle 6.38 -> 3.62 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.78 GB, longest task 74 -> 82 s, peak JVM execution memory of a task 2552 -> 2552 MB; at 6 GB of input CPU 4575 -> 4010 s, shuffle 36.10 -> 20.21 GB, spill 1.96 -> 1.96 GB, read 4.52 -> 4.27 GB, longest task 115 -> 99 s, peak JVM execution memory of a task 2856 -> 2856 MB; with hot keys, at 1 GB of input CPU 831 -> 756 s, shuffle 3.89 -> 2.27 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.61 GB, longest task 51 -> 46 s, peak JVM execution memory of a task 2215 -> 2215 MB.

@@ -51,11 +51,14 @@ def most_shared(links: DataFrame, member: str, item: str, k: int = 5, wide: int
         return pairs.withColumn("rank", rank).where(F.col("rank") <= k)
 
     # Pairs are many times the links that they come from, so their number decides on the tasks.
-    narrow = links.where(~F.col("wide")).drop("wide")
+    narrow = links.where(~F.col("wide")).select("m", "id")
     count = narrow.groupBy("m").count().agg(F.sum(F.col("count") * F.col("count"))).first()[0] or 1
     narrow = narrow.repartition(math.ceil(count / PAIRS_PER_TASK), "m")
     near = named(narrow, "1", "m").join(named(narrow, "2", "m"), "m").where("id1 < id2")
-    near = near.groupBy("id1", "n1", "g1", "id2", "n2", "g2").agg(F.count(F.lit(1)).alias("few"))
+    near = near.groupBy("id1", "id2").agg(F.count(F.lit(1)).alias("few"))
+    # What belongs to the items joins the counted pairs, as far fewer of these are left.
+    numbers = items.drop("a")
+    near = near.join(named(numbers, "1"), "id1").join(named(numbers, "2"), "id2")
 
     grouped = links.where("wide").select("m", "g").distinct()
     groups = materialize(named(grouped, "1", "m").join(named(grouped, "2", "m"), "m").groupBy("g1", "g2").agg(F.count(F.lit(1)).alias("many")))
@@ -64,7 +67,6 @@ def most_shared(links: DataFrame, member: str, item: str, k: int = 5, wide: int
     near = near.select(F.inline(F.array(way(1, 2), way(2, 1))))
 
     place = F.row_number().over(Window.partitionBy("g").orderBy("n", "id"))
-    numbers = items.drop("a")
     first = numbers.where("g IS NOT NULL").withColumn("place", place).where(F.col("place") <= k + 1).drop("place")
     far = named(numbers, "1").join(groups, "g1").join(named(first, "2"), "g2").where("id1 <> id2")
     far = far.select("id1", "n1", "id2", "n2", F.col("many").alias("both"))

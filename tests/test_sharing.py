@@ -1,3 +1,4 @@
+import re
 from collections import defaultdict
 from fractions import Fraction
 
@@ -60,3 +61,10 @@ def test_only_the_best_partners_of_each_way_are_shuffled(spark):
     # By counts of single members, by groups, and of both together.
     assert result._jdf.queryExecution().executedPlan().toString().count(", Partial") == 3
     assert {tuple(r) for r in result.collect()} == every_pair(links, 2)
+
+
+def test_pairs_are_counted_by_their_numbers_alone(spark):
+    links = [("crawler", f"p{i:02}") for i in range(9)] + [("ann", "p01"), ("ann", "p02"), ("ann", "p02"), ("bob", "p02"), ("bob", "new"), (None, "p01"), ("bob", None)]
+    result = most_shared(spark.createDataFrame(links, "user string, page string"), "user", "page", 2, 5)
+    assert re.search(r"keys=\[id1#\d+L, id2#\d+L\], functions=\[partial_count", result._jdf.queryExecution().executedPlan().toString())
+    assert {tuple(r) for r in result.collect()} == every_pair(links, 2)
